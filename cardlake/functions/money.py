@@ -49,11 +49,11 @@ def half_up_ratio(numerator, denominator, places: int = 0) -> Column:
     """
     n = _col(numerator).cast(WHOLE) * F.lit(10 ** places).cast(WHOLE)
     d = _col(denominator).cast(WHOLE)
-    a = F.abs(n) * 2 + d
-    b = d * 2
+    a = F.abs(n) * 2 + F.abs(d)
+    b = F.abs(d) * 2
     q = (a - F.pmod(a, b)) / b
-    signed = F.when(n < 0, -q).otherwise(q)
-    return F.when(d > 0, (signed / F.lit(10 ** places)).cast("double"))
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
+    return F.when(d != 0, (signed / F.lit(10 ** places)).cast("double"))
 
 
 def money_mean(amount, places: int = 2) -> Column:
