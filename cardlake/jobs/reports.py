@@ -157,3 +157,13 @@ def vip_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transactions_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.transactions_preview(Inputs(spark, source_dir).clean)
+
+
+def approx_cardholders_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return R.approx_cardholders_by_country(i.facts, i.companies)
+
+
+def amount_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return R.amount_quantiles_by_country(i.facts, i.companies)

@@ -197,3 +197,6 @@ FROM r WHERE rn <= 3 GROUP BY card_id"""
 
 ACTIVE_CARD_COUNT_SQL = f"""WITH s AS ({CARD_STATUS_SQL})
 SELECT CAST(COUNT(*) AS BIGINT) AS active_cards FROM s WHERE status = 'ACTIVA'"""
+
+TRAILING_WINDOW_TRANSACTIONS_SQL = f"""WITH r AS ({TRANSACTIONS_RECENT_SQL})
+SELECT * FROM r WHERE CAST("timestamp" AS DATE) >= DATE '2024-12-16'"""

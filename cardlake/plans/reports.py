@@ -47,6 +47,36 @@ def _with_company(per_company: DataFrame, companies: DataFrame) -> DataFrame:
     return per_company.join(companies.withColumnRenamed("company_id", "business_id"), "business_id")
 
 
+# --- approximate summaries ------------------------------------------------------
+
+def approx_cardholders_by_country(facts: DataFrame, companies: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Distinct cardholders per company country from mergeable HLL sketches.
+
+    Sketches are built per business_id (map-side, so the dominant merchant
+    never gathers its users on one task), merged per country and estimated.
+    Small sets are counted exactly by the sketch's list mode; the relative
+    error of large ones is about 1.04 / sqrt(2 ** lg_k).
+    """
+    per_company = (facts.where(F.col("user_id").isNotNull())
+                   .groupBy("business_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("sketch")))
+    return (_with_company(per_company, companies)
+            .groupBy("country").agg(F.hll_union_agg("sketch").alias("sketch"))
+            .select("country", F.hll_sketch_estimate("sketch").cast("bigint").alias("cardholders")))
+
+
+def amount_quantiles_by_country(facts: DataFrame, companies: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of amounts per company country.
+
+    percentile_approx keeps a bounded summary per group (Greenwald-Khanna),
+    merged map-side; the rank error is at most n / accuracy.
+    """
+    joined = facts.select("business_id", "amount").join(
+        companies.select(F.col("company_id").alias("business_id"), "country"), "business_id")
+    q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
+    return (joined.groupBy("country").agg(F.count(F.lit(1)).alias("facts"), q.alias("q"))
+            .select("country", "facts", F.col("q")[0].alias("median"), F.col("q")[1].alias("p90")))
+
+
 # --- countries ---------------------------------------------------------------
 
 def selling_countries(facts: DataFrame, companies: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from cardlake.jobs import reports as jobs
 from cardlake.plans import reports as R
+from cardlake.plans.silver import CLEAN_FACTS_CTE
 
 from conftest import assert_same_bag, duck_rows, rows_of
 
@@ -47,3 +48,36 @@ def test_sales_by_country_order(spark, sf001):
     rows = jobs.sales_by_country(spark, sf001).collect()
     totals = [r.total_sales for r in rows]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_approx_cardholders_within_bounds(spark, sf001, duck_sf001):
+    got = dict(rows_of(jobs.approx_cardholders_by_country(spark, sf001)))
+    exact = dict(duck_rows(duck_sf001, f"""WITH {CLEAN_FACTS_CTE}
+        SELECT c.country, COUNT(DISTINCT f.user_id) FROM facts f JOIN companies c ON f.business_id = c.company_id
+        WHERE f.user_id IS NOT NULL GROUP BY 1"""))
+    assert got.keys() == exact.keys()
+    for country, n in exact.items():
+        if n < 100:
+            assert got[country] == n
+        else:
+            assert abs(got[country] - n) <= 0.05 * n
+
+
+def test_amount_quantiles_within_rank_bounds(spark, sf001, duck_sf001):
+    import math
+
+    got = {r[0]: r for r in rows_of(jobs.amount_quantiles_by_country(spark, sf001))}
+    amounts = {}
+    for country, amount in duck_rows(duck_sf001, f"""WITH {CLEAN_FACTS_CTE}
+            SELECT c.country, f.amount FROM facts f JOIN companies c ON f.business_id = c.company_id"""):
+        amounts.setdefault(country, []).append(amount)
+    assert got.keys() == amounts.keys()
+    for country, values in amounts.items():
+        values.sort()
+        n = len(values)
+        assert got[country][1] == n
+        slack = max(1, math.floor(0.01 * n))
+        for value, p in ((got[country][2], 0.5), (got[country][3], 0.9)):
+            target = math.ceil(p * n)
+            window = values[max(0, target - 1 - slack): target + slack]
+            assert value in window
