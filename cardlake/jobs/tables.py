@@ -154,3 +154,32 @@ def daily_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     deleted = facts.where(F.coalesce(cond, F.lit(False)))
     refreshed = store.replace(M.refresh_daily_totals(daily, deleted, remaining), "daily_sales")
     return gold.daily_sales_read(refreshed)
+
+
+# --- bronze, export, layout audit, medallion ---------------------------------------------
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans.medallion import bronze_ingest as ingest
+    return ingest(Inputs(spark, source_dir).raw, _store(spark, "bronze"))
+
+
+def marketing_kpis_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans.medallion import export_csv
+    from cardlake.plans.reports import marketing_kpis
+    i = Inputs(spark, source_dir)
+    return export_csv(marketing_kpis(i.facts, i.companies), _store(spark, "export"), "marketing_kpis_export")
+
+
+def scan_footprint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans.medallion import scan_footprint_audit as audit
+    i = Inputs(spark, source_dir)
+    store = _store(spark, "gold")
+    recent = store.replace(gold.transactions_recent(i.clean), "transactions_recent")
+    fact = store.replace(gold.with_partition_date(recent), "fact_transactions_optimized",
+                         partition_by=["txn_date"], sort_within=["business_id"])
+    return audit(recent, fact)
+
+
+def medallion_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans.medallion import medallion_build as build
+    return build(spark, Inputs(spark, source_dir).raw, _store(spark, "medallion"))

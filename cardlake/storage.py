@@ -75,6 +75,17 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
+    def replace_csv(self, df: DataFrame, name: str, options: dict[str, str]) -> str:
+        """Write ``df`` as CSV text in a new version folder; returns its path.
+
+        Row order inside and across the part files follows ``df``'s order.
+        """
+        stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+        path = f"{self.location(name)}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").options(**options).csv(path)
+        self._made.append(path)
+        return path
+
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back.
