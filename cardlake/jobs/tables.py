@@ -183,3 +183,19 @@ def scan_footprint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def medallion_build(spark: SparkSession, source_dir: str) -> DataFrame:
     from cardlake.plans.medallion import medallion_build as build
     return build(spark, Inputs(spark, source_dir).raw, _store(spark, "medallion"))
+
+
+# --- identities and risk ----------------------------------------------------------------
+
+def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans.identity import user_identity_groups as groups
+    return groups(Inputs(spark, source_dir).users)
+
+
+def decline_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trains on attempts before 2023, saves the model, writes and returns the scores."""
+    from cardlake.plans import risk
+    store = _store(spark, "risk")
+    model, rows, _ = risk.train(Inputs(spark, source_dir).facts)
+    model.write().overwrite().save(f"{store.root}/model")
+    return store.replace(risk.score(model, rows).select("transaction_id", "score"), "decline_scores")

@@ -25,6 +25,9 @@ from cardlake.storage import TableStore
 
 RAW_COLUMNS = RAW["transactions"].fieldNames()
 
+# Reference SQL (DuckDB) of the ingested bronze table: the raw rows, unchanged.
+RAW_TRANSACTIONS_SQL = "SELECT * FROM transactions"
+
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
