@@ -156,3 +156,21 @@ def third_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
 def purchase_moving_avg(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.purchase_moving_avg(Inputs(spark, source_dir).facts)
 
+
+
+def rebuild_flat_sales(spark: SparkSession, store: TableStore, facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Idempotent full rebuild of the taxed flat sales table.
+
+    The new contents are written as a new version; readers keep the previous
+    version until the write commits, and a second run gives the same rows.
+    """
+    taxed = gold.transactions_flat_taxed(gold.transactions_flat(facts, products), spark)
+    return store.replace(taxed, "transactions_flat_taxed")
+
+
+def flat_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled rebuild of the taxed flat table, run twice to show it is idempotent."""
+    i = Inputs(spark, source_dir)
+    store = _store(spark, "gold")
+    rebuild_flat_sales(spark, store, i.facts, i.products)
+    return rebuild_flat_sales(spark, store, i.facts, i.products)

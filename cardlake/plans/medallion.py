@@ -128,13 +128,18 @@ def _stage_steps(spark: SparkSession, feeds, store: TableStore) -> dict[str, Cal
         return store.read(f"bronze_{name}")
 
     def facts() -> DataFrame:
-        return store.read("transactions_clean").distinct()
+        return store.read("clean_facts")
+
+    def clean_transactions() -> None:
+        # The deduplicated facts are stored once here, so every gold stage reads
+        # them with column pruning instead of re-running the full-row distinct.
+        clean = store.replace(silver.transactions_clean(bronze("transactions")), "transactions_clean")
+        store.replace(clean.distinct(), "clean_facts")
 
     steps = {
         "bronze_ingest": lambda: store.replace(bronze_ingest(feeds, store), "bronze_ingest"),
         "products_clean": lambda: store.replace(silver.products_clean(bronze("products")), "products_clean"),
-        "transactions_clean": lambda: store.replace(silver.transactions_clean(bronze("transactions")),
-                                                    "transactions_clean"),
+        "transactions_clean": clean_transactions,
         "users_combined": lambda: store.replace(
             silver.users_combined(bronze("american_users"), bronze("european_users")), "users_combined"),
         "companies_clean": lambda: store.replace(silver.companies_clean(bronze("companies")), "companies_clean"),

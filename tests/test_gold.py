@@ -50,3 +50,19 @@ def test_moving_average_matches_plain_window(spark, sf001, duck_sf001):
     want = {(r[0], r[1], r[2]): r[4] for r in duck_rows(duck_sf001, T.PURCHASE_MOVING_AVG_SQL)}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
+def test_flat_sales_refresh_is_idempotent(spark, sf001, duck_sf001):
+    import tempfile
+
+    from cardlake.jobs.reports import Inputs
+    from cardlake.storage import TableStore
+
+    i = Inputs(spark, sf001)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="flat-"))
+    first = rows_of(jobs.rebuild_flat_sales(spark, store, i.facts, i.products))
+    second = rows_of(jobs.rebuild_flat_sales(spark, store, i.facts, i.products))
+    assert_same_bag(first, second)
+    assert_same_bag(second, duck_rows(duck_sf001, G.TRANSACTIONS_FLAT_TAXED_SQL))
+    assert len(store.versions("transactions_flat_taxed")) == 2
+    assert store.read("transactions_flat_taxed").count() == len(second)
