@@ -48,11 +48,11 @@ def card_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     Inputs(spark, source_dir)
     store, checkpoint = _folders(spark, "card_status_stream")
     S.card_status_stream(stream_feed(spark, source_dir, "transactions"), store, checkpoint)
-    return store.read("card_status")
+    return S.read_card_status(store)
 
 
 def card_updates_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     store, checkpoint = _folders(spark, "card_updates_stream")
     S.card_updates_stream_merge(stream_feed(spark, source_dir, "card_updates"), i.cards, store, checkpoint)
-    return store.read("credit_cards_merged")
+    return S.read_merged_cards(store)

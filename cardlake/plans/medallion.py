@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from cardlake.functions.money import half_up_ratio
 from cardlake.plans import gold, reports, silver
 from cardlake.schemas import FEEDS
+from cardlake.sources.csv import DELIVERY_OPTIONS, read_csv_typed
 from cardlake.storage import TableStore
 
-# CSV dialect of exports: header row, double-quote quoting with doubled quotes,
-# NULL as an empty unquoted field, fields may span lines.
-# (Spark writes an empty string as "" and reads it back as an empty string.)
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "",
-               "multiLine": "true", "encoding": "UTF-8"}
+# CSV dialect of exports: the delivery dialect (header row, double-quote
+# quoting with doubled quotes, NULL as an empty unquoted field) with commas.
+CSV_OPTIONS = dict(DELIVERY_OPTIONS, sep=",")
 
 
 def bag_fingerprint(df: DataFrame) -> DataFrame:
@@ -68,15 +67,9 @@ def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.select(*a.columns, *[b.select(c).scalar().alias(c) for c in b.columns])
 
 
-# Marker the reader gives a quoted empty field, so it is not confused with NULL.
-_EMPTY = "\u0001"
-
-
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an export back: unquoted empty fields are NULL, quoted ones ''."""
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY).csv(path)
-    return raw.select(*[F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-                        if f.dataType.typeName() == "string" else F.col(f.name) for f in schema.fields])
+    return read_csv_typed(spark, path, schema, sep=",")
 
 
 def export_csv(df: DataFrame, store: TableStore, name: str) -> DataFrame:

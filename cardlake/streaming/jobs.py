@@ -39,23 +39,33 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 
 
 def _upsert(store: TableStore, name: str, keys: list[str]):
-    """foreachBatch sink: replace rows of ``name`` by key (NULL keys match NULL)."""
+    """foreachBatch sink: append the batch's rows, tagged with the epoch, to a changelog.
+
+    Writing a micro-batch costs only the batch, however large the table.
+    Readers take the row of the latest epoch per key (``latest``); a
+    replayed epoch appends rows equal to the ones it already wrote, so the
+    result does not change.  ``compact`` rewrites the log to one row per key.
+    """
     def apply(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        if store.exists(name):
-            current = store.read(name)
-            cond = None
-            for k in keys:
-                c = current[k].eqNullSafe(batch[k])
-                cond = c if cond is None else cond & c
-            merged = current.join(batch, cond, "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        store.replace(merged, name)
+        store.append(batch.withColumn("_epoch", F.lit(epoch_id).cast("bigint")), name)
     return apply
 
 
+def latest(store: TableStore, name: str, keys: list[str]) -> DataFrame:
+    """Current row per key of a changelog table (NULL is a key of its own)."""
+    log = store.read(name)
+    values = [c for c in log.columns if c not in keys and c != "_epoch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "_epoch"), "_epoch").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v._epoch").alias("_epoch"))
+
+
+def compact(store: TableStore, name: str, keys: list[str]) -> DataFrame:
+    """Rewrite a changelog as one row per key (a new table version)."""
+    return store.replace(latest(store, name, keys), name)
+
+
 # --- ingest ---------------------------------------------------------------------------------
 
 def ingest_transactions(stream: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True):
@@ -88,7 +98,8 @@ def daily_sales_stream(stream: DataFrame, store: TableStore, checkpoint: str, av
 
 
 def read_daily_sales(store: TableStore) -> DataFrame:
-    return store.read("daily_sales").select("sale_date", rounded(F.col("total_sold"), 2).alias("total_sold"))
+    return latest(store, "daily_sales", ["sale_date"]).select(
+        "sale_date", rounded(F.col("total_sold"), 2).alias("total_sold"))
 
 
 def company_totals_stream(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
@@ -102,7 +113,7 @@ def company_totals_stream(stream: DataFrame, store: TableStore, checkpoint: str,
 
 
 def read_company_totals(store: TableStore) -> DataFrame:
-    t = store.read("company_totals")
+    t = latest(store, "company_totals", ["business_id"])
     return t.select("business_id", "transactions",
                     rounded(F.coalesce(F.col("approved"), F.lit(0).cast("decimal(30,2)")), 2).alias("approved_total"))
 
@@ -129,6 +140,10 @@ def _newest_three(key, frames, state):
     yield pd.DataFrame({"card_id": [key[0]], "status": ["INACTIVA" if inactive else "ACTIVA"]})
 
 
+def read_card_status(store: TableStore) -> DataFrame:
+    return latest(store, "card_status", ["card_id"]).select("card_id", "status")
+
+
 def card_status_stream(stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
     """Current status per card; bounded state of three facts per card."""
     facts = (clean_distinct(stream).where(F.col("card_id").isNotNull())
@@ -145,32 +160,37 @@ def card_updates_stream_merge(updates: DataFrame, cards: DataFrame, store: Table
                               available_now: bool = True):
     """Apply IBAN updates as they arrive; an older update never overwrites a newer one.
 
-    The winning update per card is kept as streaming aggregate state
-    (greatest updated_at, then update_id).  Each micro-batch joins the
-    changed winners to the card table, rewrites it and records updates
-    for unknown cards as rejected.
+    The winning update per card (greatest updated_at, then update_id) is
+    streaming aggregate state, so it only moves forward whatever the
+    arrival order.  Each micro-batch appends the changed winners of known
+    cards to the applied-updates changelog and those of unknown cards to the
+    rejected log; ``read_merged_cards`` applies the latest winners to the
+    card table.
     """
     if not store.exists("credit_cards_clean"):
         store.replace(cards, "credit_cards_clean")
-    base = store.read("credit_cards_clean")
+    base_keys = store.read("credit_cards_clean").select("card_id")
     winners = (updates.groupBy("card_id")
                .agg(F.max(F.struct("updated_at", "update_id", "iban")).alias("w"))
                .select("card_id", "w.updated_at", "w.update_id", F.col("w.iban").alias("new_iban")))
     applied = _upsert(store, "applied_updates", ["card_id"])
+    rejected = _upsert(store, "card_updates_rejected", ["card_id"])
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        known = batch.join(base.select("card_id"), "card_id", "left_semi")
-        rejected = batch.join(base.select("card_id"), "card_id", "left_anti")
-        applied(known, epoch_id)
-        if not rejected.isEmpty():
-            _upsert(store, "card_updates_rejected", ["card_id"])(rejected, epoch_id)
-        latest = store.read("applied_updates").select("card_id", "new_iban", F.lit(True).alias("_hit"))
-        merged = (base.join(latest, "card_id", "left")
-                  .withColumn("iban", F.when(F.col("_hit"), F.col("new_iban")).otherwise(F.col("iban")))
-                  .select(*base.columns))
-        store.replace(merged, "credit_cards_merged")
+        applied(batch.join(base_keys, "card_id", "left_semi"), epoch_id)
+        rejected(batch.join(base_keys, "card_id", "left_anti"), epoch_id)
 
     writer = winners.writeStream.outputMode("update").foreachBatch(merge)
     return _run(writer, checkpoint, available_now)
+
+
+def read_merged_cards(store: TableStore) -> DataFrame:
+    """The card table with the latest applied update of each card."""
+    base = store.read("credit_cards_clean")
+    if not store.exists("applied_updates"):
+        return base
+    changes = latest(store, "applied_updates", ["card_id"]).select("card_id", "new_iban",
+                                                                     F.lit(True).alias("_hit"))
+    return (base.join(changes, "card_id", "left")
+            .withColumn("iban", F.when(F.col("_hit"), F.col("new_iban")).otherwise(F.col("iban")))
+            .select(*base.columns))
