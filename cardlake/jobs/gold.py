@@ -58,7 +58,7 @@ def transactions_recent(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_fact_table(store: TableStore, recent: DataFrame) -> DataFrame:
     """Day-partitioned fact table, rows ordered by business_id inside each day."""
     return store.replace(gold.with_partition_date(recent), "fact_transactions_optimized",
-                         partition_by=["txn_date"], sort_within=["business_id"])
+                         **gold.FACT_LAYOUT)
 
 
 def fact_transactions_optimized(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -176,7 +176,7 @@ def scan_footprint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store(spark, "gold")
     recent = store.replace(gold.transactions_recent(i.clean), "transactions_recent")
     fact = store.replace(gold.with_partition_date(recent), "fact_transactions_optimized",
-                         partition_by=["txn_date"], sort_within=["business_id"])
+                         **gold.FACT_LAYOUT)
     return audit(recent, fact)
 
 

@@ -42,6 +42,12 @@ def with_partition_date(recent: DataFrame) -> DataFrame:
     return recent.withColumn("txn_date", F.to_date("timestamp"))
 
 
+# Layout of the gold fact table: one folder per day, rows ordered by company
+# inside each day.  The transaction id completes the range key so that a
+# dominant company on a busy day is still split across writer tasks.
+FACT_LAYOUT = {"partition_by": ["txn_date"], "sort_within": ["business_id", "transaction_id"]}
+
+
 def daily_totals(facts: DataFrame) -> DataFrame:
     """Exact (decimal) total of all amounts per calendar day; NULL times left out."""
     return (facts.where(F.col("timestamp").isNotNull())

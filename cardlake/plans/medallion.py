@@ -146,7 +146,7 @@ def _stage_steps(spark: SparkSession, feeds, store: TableStore) -> dict[str, Cal
             gold.transactions_recent(store.read("transactions_clean")), "transactions_recent"),
         "fact_transactions_optimized": lambda: store.replace(
             gold.with_partition_date(store.read("transactions_recent")), "fact_transactions_optimized",
-            partition_by=["txn_date"], sort_within=["business_id"]),
+            **gold.FACT_LAYOUT),
         "daily_sales": lambda: store.replace(gold.daily_totals(facts()), "daily_sales"),
         "transactions_flat_taxed": lambda: store.replace(
             gold.transactions_flat_taxed(gold.transactions_flat(facts(), store.read("products_clean")), spark),

@@ -79,3 +79,25 @@ def test_medallion_resumes_after_failure(spark, sf001):
     fresh = {r.table_name: r.rows for r in MD.medallion_build(spark, feeds, fresh_store).collect()}
     assert resumed == fresh
     assert set(fresh) == set(MD.STAGES)
+
+
+def test_fact_files_are_ordered_by_company_within_each_day(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from cardlake.jobs import gold as G
+    from cardlake.plans import gold as gold_plans
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="fact-"))
+    recent = store.replace(gold_plans.transactions_recent(G.Inputs(spark, sf001).clean), "transactions_recent")
+    G.build_fact_table(store, recent)
+    day_folders = sorted(glob.glob(f"{store.current('fact_transactions_optimized')}/txn_date=*"))
+    assert len(day_folders) == 51
+    for folder in day_folders:
+        ids = []
+        for f in sorted(glob.glob(f"{folder}/*.parquet")):
+            ids.extend(pq.read_table(f, columns=["business_id"]).column(0).to_pylist())
+        non_null = [b for b in ids if b is not None]
+        assert non_null == sorted(non_null)
+        assert ids[: len(ids) - len(non_null)] == [None] * (len(ids) - len(non_null))
