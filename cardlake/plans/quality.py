@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.parse import EVENT_TIME, PLAIN_DECIMAL, expiry_date, month_name_date
 from cardlake.operators.integrity import column_rule_violations, key_violations, orphan_keys, union_all
+from cardlake.operators.joins import flag_orphans
 from cardlake.plans.silver import users_combined
 from cardlake.schemas import COLUMN_RULES, PRIMARY_KEYS, RAW
 
@@ -46,11 +47,6 @@ def check_foreign_key(feeds) -> DataFrame:
     ])
 
 
-def _exists_flag(df: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
-    keys = parent.select(F.col(parent.columns[0]).alias(key)).distinct().withColumn(flag, F.lit(True))
-    return df.join(keys, key, "left")
-
-
 def transactions_quarantine(feeds) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined): each raw row lands in exactly one of them.
 
@@ -61,17 +57,17 @@ def transactions_quarantine(feeds) -> tuple[DataFrame, DataFrame]:
     row delivered millions of times never lands on one task.
     """
     tx = feeds.transactions
-    flagged = _exists_flag(tx, "card_id", feeds.credit_cards.select("id"), "_card")
-    flagged = _exists_flag(flagged, "business_id", feeds.companies.select("company_id"), "_company")
-    flagged = _exists_flag(flagged, "user_id", _user_ids(feeds), "_user")
+    flagged = flag_orphans(tx, "card_id", feeds.credit_cards, "id", "_no_card")
+    flagged = flag_orphans(flagged, "business_id", feeds.companies, "company_id", "_no_company")
+    flagged = flag_orphans(flagged, "user_id", _user_ids(feeds), "id", "_no_user")
     ts, amount = F.trim("timestamp"), F.trim("amount")
     reason = (F.when(F.col("timestamp").isNull() | ~ts.rlike(EVENT_TIME)
                      | ts.try_cast("timestamp_ntz").isNull(), "bad_timestamp")
               .when(F.col("amount").isNull() | ~amount.rlike(PLAIN_DECIMAL), "bad_amount")
               .when(~F.coalesce(F.col("declined").isin(0, 1), F.lit(False)), "bad_declined")
-              .when(F.col("card_id").isNotNull() & F.col("_card").isNull(), "unknown_card")
-              .when(F.col("business_id").isNotNull() & F.col("_company").isNull(), "unknown_company")
-              .when(F.col("user_id").isNotNull() & F.col("_user").isNull(), "unknown_user"))
+              .when(F.col("_no_card"), "unknown_card")
+              .when(F.col("_no_company"), "unknown_company")
+              .when(F.col("_no_user"), "unknown_user"))
     checked = flagged.select(*TRANSACTION_COLUMNS, reason.alias("reason"))
     bad = checked.where(F.col("reason").isNotNull())
     good = (checked.where(F.col("reason").isNull()).drop("reason")

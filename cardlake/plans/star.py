@@ -7,7 +7,8 @@ itself.  Each target is loaded in one distributed pass:
 2. key versions are counted per key; a NULL key or a key with several
    differing versions is rejected;
 3. non-null foreign keys are checked against the keys already loaded into
-   the parent tables (an anti-join on distinct parent keys).
+   the parent tables: distinct child keys meet the parent keys, and only
+   the (usually tiny) set of orphan keys is joined back to the rows.
 
 Rejected rows are kept with a reason and their number of copies, so
 loaded + rejected always equals the rows read.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.parse import event_time, expiry_date, month_name_date, plain_decimal
+from cardlake.operators.joins import broadcast_if_small, flag_orphans
 
 # Reject reasons, in the order they are checked.
 NULL_KEY, DUPLICATE_KEY, DUPLICATE_ROW = "null_key", "duplicate_key", "duplicate_row"
@@ -67,10 +69,9 @@ def load_table(rows: DataFrame, key: str, parents: dict[str, DataFrame] | None =
     checked = distinct.join(versions, key, "left")
     reason = F.when(F.col(key).isNull(), F.lit(NULL_KEY)).when(F.col("_versions") > 1, F.lit(DUPLICATE_KEY))
     for fk, parent in (parents or {}).items():
-        flag = f"_has_{fk}"
-        keys = parent.select(F.col(parent.columns[0]).alias(fk)).distinct().withColumn(flag, F.lit(True))
-        checked = checked.join(keys, fk, "left")
-        reason = reason.when(F.col(fk).isNotNull() & F.col(flag).isNull(), F.lit(f"unknown_{fk}"))
+        flag = f"_orphan_{fk}"
+        checked = flag_orphans(checked, fk, parent, parent.columns[0], flag)
+        reason = reason.when(F.col(flag), F.lit(f"unknown_{fk}"))
     checked = checked.withColumn("reason", reason).select(*cols, "copies", "reason")
     loaded = checked.where(F.col("reason").isNull()).select(*cols)
     rejected = checked.where(F.col("reason").isNotNull())
@@ -142,13 +143,12 @@ def batch_violations(batch: DataFrame, target: DataFrame, parents: dict[str, Dat
     """Batch rows breaking a key rule: NULL id, id in the target, id repeated
     in the batch, or a non-null foreign key with no loaded parent."""
     repeated = batch.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
-    existing = target.select("id").distinct()
-    flagged = (batch.join(repeated.withColumn("_rep", F.lit(True)), "id", "left")
-               .join(existing.withColumn("_dup", F.lit(True)), "id", "left"))
-    bad = F.col("id").isNull() | F.col("_rep").isNotNull() | F.col("_dup").isNotNull()
+    existing = batch.select("id").distinct().join(target.select("id"), "id", "left_semi")
+    clashes = repeated.unionByName(existing).distinct().withColumn("_clash", F.lit(True))
+    flagged = batch.join(broadcast_if_small(clashes), "id", "left")
+    bad = F.col("id").isNull() | F.col("_clash").isNotNull()
     for fk, parent in parents.items():
-        flag = f"_has_{fk}"
-        keys = parent.select(F.col(parent.columns[0]).alias(fk)).distinct().withColumn(flag, F.lit(True))
-        flagged = flagged.join(keys, fk, "left")
-        bad = bad | (F.col(fk).isNotNull() & F.col(flag).isNull())
+        flag = f"_orphan_{fk}"
+        flagged = flag_orphans(flagged, fk, parent, parent.columns[0], flag)
+        bad = bad | F.col(flag)
     return flagged.where(bad)

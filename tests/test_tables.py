@@ -83,3 +83,52 @@ def test_insert_batch_is_all_or_nothing(spark, sf001):
     assert row.status in ("inserted", "rejected")
     if row.status == "rejected":
         assert row.violating_rows > 0
+
+
+def _brute_force_quarantine(con):
+    """Row-by-row reasons computed in plain Python from the DuckDB feeds."""
+    import re
+    from collections import Counter
+
+    cards = {r[0] for r in con.sql("SELECT id FROM credit_cards").fetchall()}
+    companies = {r[0] for r in con.sql("SELECT company_id FROM companies").fetchall()}
+    users = {r[0] for r in con.sql("SELECT id FROM american_users UNION SELECT id FROM european_users").fetchall()}
+    ts_re = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}")
+    amount_re = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+    out, good = [], Counter()
+    for row in con.sql("SELECT * FROM transactions").fetchall():
+        _, card, biz, ts, amount, declined, _, user, _, _ = row
+        t = ts.strip(" ") if ts is not None else None
+        if t is None or not ts_re.fullmatch(t):
+            reason = "bad_timestamp"
+        elif amount is None or not amount_re.fullmatch(amount.strip(" ")):
+            reason = "bad_amount"
+        elif declined not in (0, 1):
+            reason = "bad_declined"
+        elif card is not None and card not in cards:
+            reason = "unknown_card"
+        elif biz is not None and biz not in companies:
+            reason = "unknown_company"
+        elif user is not None and user not in users:
+            reason = "unknown_user"
+        else:
+            good[row] += 1
+            continue
+        out.append((*row, reason))
+    out += [(*row, "duplicate") for row, n in good.items() for _ in range(n - 1)]
+    return out, len(good)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_brute_force(spark, folder):
+    from cardlake.plans.quality import transactions_quarantine
+    from cardlake.sources.feeds import Feeds
+    from conftest import data_dir, duck_views
+
+    con = duck_views(data_dir(folder))
+    want, n_accepted = _brute_force_quarantine(con)
+    accepted, quarantined = transactions_quarantine(Feeds(spark, data_dir(folder)))
+    assert_same_bag(rows_of(quarantined), [tuple(v for v in r) for r in want])
+    assert accepted.count() == n_accepted
+    total = con.sql("SELECT COUNT(*) FROM transactions").fetchall()[0][0]
+    assert n_accepted + len(want) == total
