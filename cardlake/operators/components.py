@@ -3,9 +3,9 @@
 Records and the keys they carry form a bipartite graph.  Labels start as
 each record's own number and are propagated record -> key -> record with
 min aggregations until no label changes.  Every round is two joins and two
-map-side-combined aggregations; the labels are checkpointed each round (to
-the session's shared checkpoint folder) so the lineage stays short and a
-lost executor recomputes one round, not all of them.
+map-side-combined aggregations; the labels are written each round to the
+session's shared checkpoint folder and read back, so the lineage stays
+short and a lost executor recomputes one round, not all of them.
 
 A key shared by a huge number of records only ever contributes one row per
 map task to its min aggregation, and its join back to the records is split
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.session import shared_folder
+from cardlake.session import materialize
 
 
 def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -27,16 +27,15 @@ def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int =
     node.  Returns (node, label).  Stops when a round changes nothing; raises
     if ``max_rounds`` pass without convergence.
     """
-    shared_folder(labels.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint()
-    current = labels.select("node", "label").checkpoint()
+    edges = materialize(edges.select("node", "key").distinct(), "components")
+    current = materialize(labels.select("node", "label"), "components")
     for _ in range(max_rounds):
         key_min = (edges.join(current, "node").groupBy("key").agg(F.min("label").alias("label")))
         via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("label").alias("via"))
         nxt = (current.join(via_keys, "node", "left")
                .select("node", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-                       (F.col("via") < F.col("label")).alias("changed"))
-               .checkpoint())
+                       (F.col("via") < F.col("label")).alias("changed")))
+        nxt = materialize(nxt, "components")
         if nxt.where(F.col("changed")).isEmpty():
             return nxt.select("node", "label")
         current = nxt.select("node", "label")

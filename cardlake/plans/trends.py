@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.money import as_money, half_up_ratio, rounded
 from cardlake.plans.silver import CLEAN_FACTS_CTE
+from cardlake.session import materialize
 
 
 def _cents(col: str):
@@ -80,6 +81,9 @@ def purchase_moving_avg(facts: DataFrame) -> DataFrame:
                        F.count(F.lit(1)).over(whole_day).alias("cnt"),
                        F.lag("amount", 1).over(in_day).alias("lag1"),
                        F.lag("amount", 2).over(in_day).alias("lag2"))
+    # Both the day summary and the final rows read these windowed rows; a
+    # written table in the shared folder computes the shuffle and window once.
+    rows = materialize(rows, "purchase_moving_avg")
     # Last two amounts of every (user, day), then the two amounts just before each day.
     tails = (rows.where(F.col("rn") >= F.col("cnt") - 1)
              .groupBy("user_id", "day")

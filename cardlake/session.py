@@ -20,6 +20,10 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (deduplication keys, per-key aggregates) on local disk
+    # of each executor, checkpointed with the query, instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -53,9 +57,9 @@ def local_session(cores: int = 8, app: str = "cardlake", extra: dict | None = No
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Lineage is cut with ``DataFrame.checkpoint()`` into this folder.  The
-    setting belongs to the cluster; a local session without one gets a
-    folder under its warehouse directory.
+    Iterative and multi-branch jobs cut lineage by writing tables into this
+    folder (see ``materialize``).  The setting belongs to the cluster; a
+    local session without one gets a folder under its warehouse directory.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -70,3 +74,18 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's tables, under the session's warehouse."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{base}/cardlake/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` does and survives lost executors
+    (the files are on shared storage).  Unlike a checkpoint, the re-read
+    DataFrame claims no partitioning: a checkpoint taken under adaptive
+    execution can claim the pre-coalescing partitioning, and a later join
+    that trusts it pairs the wrong partitions.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/{purpose}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
