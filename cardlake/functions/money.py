@@ -59,8 +59,3 @@ def half_up_ratio(numerator, denominator, places: int = 0) -> Column:
 def money_mean(amount, places: int = 2) -> Column:
     """Aggregate: mean amount rounded half away from zero, exactly."""
     return half_up_ratio(cents_sum(amount), F.count(_col(amount)) * 100, places)
-
-
-def mean_cents(amount) -> tuple[Column, Column]:
-    """Aggregates (cents sum, count) for comparing unrounded means exactly."""
-    return cents_sum(amount), F.count(_col(amount))

@@ -24,7 +24,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._made: list[str] = []
 
     # -- file system helpers -------------------------------------------
     def _path(self, path: str):
@@ -83,7 +82,6 @@ class TableStore:
         stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
         path = f"{self.location(name)}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").options(**options).csv(path)
-        self._made.append(path)
         return path
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
@@ -109,7 +107,6 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._made.append(path)
         return self.spark.read.parquet(path)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
