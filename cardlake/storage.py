@@ -74,13 +74,24 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
+    def _new_version(self, name: str) -> str:
+        """Path of the next version folder: a number above every existing one.
+
+        The number orders versions even when several are written within
+        the same second; the random suffix keeps concurrent writers apart.
+        """
+        numbers = [int(v[len(VERSION_PREFIX):].split("-")[0]) for v in self._children(self.location(name))
+                   if v.startswith(VERSION_PREFIX) and v[len(VERSION_PREFIX):].split("-")[0].isdigit()]
+        number = max(numbers, default=0) + 1
+        stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+        return f"{self.location(name)}/{VERSION_PREFIX}{number:08d}-{stamp}-{uuid.uuid4().hex[:12]}"
+
     def replace_csv(self, df: DataFrame, name: str, options: dict[str, str]) -> str:
         """Write ``df`` as CSV text in a new version folder; returns its path.
 
         Row order inside and across the part files follows ``df``'s order.
         """
-        stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
-        path = f"{self.location(name)}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
+        path = self._new_version(name)
         df.write.mode("errorifexists").options(**options).csv(path)
         return path
 
@@ -95,8 +106,7 @@ class TableStore:
         tasks instead of landing in one.  ``sort_within`` orders the rows
         inside each file, which gives tight min/max statistics per row group.
         """
-        stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
-        path = f"{self.location(name)}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
+        path = self._new_version(name)
         out = df
         if partition_by:
             keys = [*partition_by, *(sort_within or [])]

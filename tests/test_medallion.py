@@ -101,3 +101,11 @@ def test_fact_files_are_ordered_by_company_within_each_day(spark, sf001):
         non_null = [b for b in ids if b is not None]
         assert non_null == sorted(non_null)
         assert ids[: len(ids) - len(non_null)] == [None] * (len(ids) - len(non_null))
+
+
+def test_latest_version_wins_within_one_second(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="versions-"))
+    for value in range(5):
+        store.replace(spark.range(1).selectExpr(f"{value} AS v"), "t")
+    assert store.read("t").collect()[0].v == 4
+    assert len(store.versions("t")) == 5
