@@ -167,3 +167,8 @@ def approx_cardholders_by_country(spark: SparkSession, source_dir: str) -> DataF
 def amount_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return R.amount_quantiles_by_country(i.facts, i.companies)
+
+
+def company_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = Inputs(spark, source_dir)
+    return R.company_monthly_growth(i.facts, i.companies)

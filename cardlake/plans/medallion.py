@@ -192,3 +192,10 @@ def medallion_build(spark: SparkSession, feeds, store: TableStore, fail_before:
         out = out.unionByName(f)
     return out
 
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+BRONZE_INGEST_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_written FROM {name}"
+    for name in FEEDS)

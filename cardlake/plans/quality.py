@@ -179,3 +179,20 @@ SELECT id AS user_id, origin, birth_date AS birth_text,
                  '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{1,2}, [0-9]{4}')
             THEN CAST(try_strptime(birth_date, '%b %d, %Y') AS DATE) END AS birth_date
 FROM u"""
+
+
+def _column_rules_sql() -> str:
+    parts = []
+    for table, rules in COLUMN_RULES.items():
+        for column, required, max_length in rules:
+            if required:
+                parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS rule, "
+                             f"COUNT(*) FILTER (WHERE {column} IS NULL) AS violations FROM {table}")
+            if max_length is not None and RAW[table][column].dataType.typeName() == "string":
+                parts.append(f"SELECT '{table}', '{column}', 'max_length', "
+                             f"COUNT(*) FILTER (WHERE length({column}) > {max_length}) FROM {table}")
+    return "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) WHERE violations > 0"
+
+
+# Built from the declared rules above: one count per (table, column, rule).
+CHECK_COLUMN_RULES_SQL = _column_rules_sql()

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.money import as_money, cents_sum, half_up_ratio, money_mean, money_sum, rounded
@@ -447,3 +447,43 @@ p AS (SELECT user_id, CAST(COUNT(*) AS BIGINT) AS purchases, {mean2_sql()} AS av
 SELECT p.user_id, u.origin, u.name || ' ' || u.surname AS full_name, u.email, p.purchases, p.avg_ticket,
        p.max_purchase, CAST(ROUND(p.total, 2) AS DOUBLE) AS total_spent
 FROM p JOIN u USING (user_id) ORDER BY total_spent DESC, user_id"""
+
+
+# --- merchant growth ------------------------------------------------------------------
+
+def company_monthly_growth(facts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Approved sales per company and calendar month, with the change against
+    the company's previous month that has sales.
+
+    Facts are reduced per (business_id, month) first; the per-company window
+    then runs over at most one row per month, whatever the merchant's size.
+    """
+    dated = approved(facts).where(F.col("timestamp").isNotNull()) \
+        .withColumn("month", F.trunc(F.to_date("timestamp"), "month"))
+    per_month = dated.groupBy("business_id", "month").agg(
+        F.count(F.lit(1)).alias("transactions"), money_sum("amount").alias("total"))
+    w = Window.partitionBy("business_id").orderBy("month")
+    with_prev = per_month.withColumn("prev", F.lag("total").over(w))
+    def cents(c: str):
+        return (F.col(c) * 100).cast("decimal(38,0)")
+
+    return (_with_company(with_prev, companies)
+            .select(F.col("business_id").alias("company_id"), "company_name", "month", "transactions",
+                    rounded(F.col("total"), 2).alias("sales"),
+                    rounded(F.col("prev"), 2).alias("previous_sales"),
+                    half_up_ratio((cents("total") - cents("prev")) * 100, cents("prev"), 2).alias("pct_change")))
+
+
+COMPANY_MONTHLY_GROWTH_SQL = f"""{_W},
+m AS (SELECT business_id, date_trunc('month', CAST("timestamp" AS DATE)) AS month, COUNT(*) AS transactions,
+             SUM(CAST(amount AS DECIMAL(20,2))) AS total
+      FROM facts WHERE declined = 0 AND "timestamp" IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, lag(total) OVER (PARTITION BY business_id ORDER BY month) AS prev FROM m),
+c AS (SELECT *, CAST(total * 100 AS HUGEINT) AS t, CAST(prev * 100 AS HUGEINT) AS p FROM l)
+SELECT c.business_id AS company_id, co.company_name, CAST(c.month AS DATE) AS month,
+       CAST(c.transactions AS BIGINT) AS transactions, CAST(ROUND(c.total, 2) AS DOUBLE) AS sales,
+       CAST(ROUND(c.prev, 2) AS DOUBLE) AS previous_sales,
+       CASE WHEN p IS NULL OR p = 0 THEN NULL
+            ELSE (CASE WHEN ((t - p) < 0) <> (p < 0) THEN -1 ELSE 1 END)
+                 * ((2 * abs((t - p) * 10000) + abs(p)) // (2 * abs(p))) / 100.0 END AS pct_change
+FROM c JOIN companies co ON co.company_id = c.business_id"""

@@ -24,6 +24,10 @@ def test_bronze_copies_equal_sources(spark, sf001, duck_sf001):
     assert len(got) == 7
 
 
+def test_bronze_report_matches_reference_sql(spark, sf001, duck_sf001):
+    assert_same_bag(rows_of(jobs.bronze_ingest(spark, sf001)), duck_rows(duck_sf001, MD.BRONZE_INGEST_SQL))
+
+
 def test_bronze_copy_detects_a_changed_row(spark):
     df = spark.createDataFrame([("a", None), (None, "a")], "x string, y string")
     swapped = spark.createDataFrame([("a", None), ("a", None)], "x string, y string")

@@ -33,6 +33,7 @@ CASES = [
     (jobs.frequent_users, R.FREQUENT_USERS_SQL),
     (jobs.avg_amount_by_iban, R.AVG_AMOUNT_BY_IBAN_SQL),
     (jobs.vip_customers, R.VIP_CUSTOMERS_SQL),
+    (jobs.company_monthly_growth, R.COMPANY_MONTHLY_GROWTH_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (jobs.placeholder_companies, M.PLACEHOLDER_COMPANIES_SQL),
     (jobs.transactions_delete, M.TRANSACTIONS_DELETE_SQL),
     (jobs.daily_sales_refresh, M.DAILY_SALES_REFRESH_SQL),
+    (jobs.check_column_rules, Q.CHECK_COLUMN_RULES_SQL),
 ]
 
 
