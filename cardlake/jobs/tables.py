@@ -199,3 +199,7 @@ def decline_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     model, rows, _ = risk.train(Inputs(spark, source_dir).facts)
     model.write().overwrite().save(f"{store.root}/model")
     return store.replace(risk.score(model, rows).select("transaction_id", "score"), "decline_scores")
+
+
+def feed_parse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.feed_parse_profile(Inputs(spark, source_dir).raw)

@@ -196,3 +196,53 @@ def _column_rules_sql() -> str:
 
 # Built from the declared rules above: one count per (table, column, rule).
 CHECK_COLUMN_RULES_SQL = _column_rules_sql()
+
+
+def _parsers():
+    from cardlake.functions.parse import digits_only, event_time, integer_token, plain_decimal
+
+    def any_junk_token(c):
+        return F.exists(F.split(F.col(c), ","), lambda t: integer_token(t).isNull())
+
+    return {
+        "transactions": {
+            "timestamp": lambda c: event_time(c).isNull(),
+            "amount": lambda c: plain_decimal(c).isNull(),
+            "lat": lambda c: plain_decimal(c).isNull(),
+            "longitude": lambda c: plain_decimal(c).isNull(),
+            "product_ids": any_junk_token,
+        },
+        "products": {
+            "price": lambda c: plain_decimal(c).isNull(),
+            "warehouse_id": lambda c: digits_only(c).isNull(),
+        },
+        "credit_cards": {"expiring_date": lambda c: expiry_date(c).isNull()},
+        "american_users": {"birth_date": lambda c: month_name_date(c).isNull()},
+        "european_users": {"birth_date": lambda c: month_name_date(c).isNull()},
+    }
+
+
+def feed_parse_profile(feeds) -> DataFrame:
+    """Per feed and text column: delivered values and how many fail to parse.
+
+    A value fails when it is present but its parser (the one the silver and
+    star jobs use) yields nothing: timestamps, amounts and coordinates that
+    are not plain numbers or times, product lists with a junk token, prices
+    with symbols or commas, warehouse codes without digits, impossible expiry
+    dates and birth dates in another format.  One aggregate pass per feed.
+    """
+    frames = []
+    for table, columns in _parsers().items():
+        df = feeds.read(table)
+        aggs = []
+        for i, (column, fails) in enumerate(columns.items()):
+            aggs += [F.count(column).alias(f"d{i}"),
+                     F.count(F.when(F.col(column).isNotNull() & fails(column), 1)).alias(f"u{i}")]
+        counts = df.agg(*aggs)
+        frames.append(counts.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                     F.col(f"d{i}").alias("delivered"), F.col(f"u{i}").alias("unparsable"))
+            for i, column in enumerate(columns)])).alias("p")).select("p.*"))
+    out = union_all(frames)
+    return out.withColumn("unparsable_share",
+                          F.when(F.col("delivered") > 0, F.col("unparsable") / F.col("delivered")))

@@ -133,3 +133,69 @@ def test_quarantine_matches_brute_force(spark, folder):
     assert accepted.count() == n_accepted
     total = con.sql("SELECT COUNT(*) FROM transactions").fetchall()[0][0]
     assert n_accepted + len(want) == total
+
+
+def _brute_force_parse_profile(con):
+    """Parse failures counted in plain Python from the DuckDB feeds."""
+    import datetime as dt
+    import re
+
+    plain = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+    integer = re.compile(r"[+-]?[0-9]+")
+    event = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})")
+    expiry = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})")
+    months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    birth = re.compile(r"(" + "|".join(months) + r") ([0-9]{1,2}), ([0-9]{4})")
+
+    def date_ok(y, m, d):
+        try:
+            dt.date(y, m, d)
+            return True
+        except ValueError:
+            return False
+
+    def ts_ok(v):
+        m = event.fullmatch(v.strip(" "))
+        if not m:
+            return False
+        y, mo, d, h, mi, s = map(int, m.groups())
+        return date_ok(y, mo, d) and h < 24 and mi < 60 and s < 60
+
+    def expiry_ok(v):
+        m = expiry.fullmatch(v)
+        if not m:
+            return False
+        mo, d, yy = map(int, m.groups())
+        return date_ok(2000 + yy if yy < 70 else 1900 + yy, mo, d)
+
+    def birth_ok(v):
+        m = birth.fullmatch(v)
+        return bool(m) and date_ok(int(m.group(3)), months.index(m.group(1)) + 1, int(m.group(2)))
+
+    checks = {
+        ("transactions", "timestamp"): ts_ok,
+        ("transactions", "amount"): lambda v: bool(plain.fullmatch(v.strip(" "))),
+        ("transactions", "lat"): lambda v: bool(plain.fullmatch(v.strip(" "))),
+        ("transactions", "longitude"): lambda v: bool(plain.fullmatch(v.strip(" "))),
+        ("transactions", "product_ids"): lambda v: all(integer.fullmatch(t.strip(" ")) for t in v.split(",")),
+        ("products", "price"): lambda v: bool(plain.fullmatch(v.strip(" "))),
+        ("products", "warehouse_id"): lambda v: any(ch.isdigit() for ch in v),
+        ("credit_cards", "expiring_date"): expiry_ok,
+        ("american_users", "birth_date"): birth_ok,
+        ("european_users", "birth_date"): birth_ok,
+    }
+    out = []
+    for (table, column), ok in checks.items():
+        values = [r[0] for r in con.sql(f'SELECT "{column}" FROM {table} WHERE "{column}" IS NOT NULL').fetchall()]
+        bad = sum(1 for v in values if not ok(v))
+        out.append((table, column, len(values), bad, round(bad / len(values), 6) if values else None))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_profile_matches_brute_force(spark, folder):
+    from conftest import data_dir, duck_views
+
+    con = duck_views(data_dir(folder))
+    got = rows_of(jobs.feed_parse_profile(spark, data_dir(folder)))
+    assert_same_bag(got, _brute_force_parse_profile(con))
