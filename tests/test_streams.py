@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake.jobs import gold as G
@@ -17,27 +18,34 @@ from cardlake.storage import TableStore
 from cardlake.streaming import jobs as S
 from cardlake.streaming.sources import stream_feed
 
-from conftest import assert_same_bag, duck_rows, rows_of
+from conftest import assert_same_bag, data_dir, duck_rows, duck_views, rows_of
 
 
-def test_ingest_equals_raw_rows(spark, sf001, duck_sf001):
-    got = rows_of(jobs.transactions_stream_ingest(spark, sf001))
-    assert_same_bag(got, duck_rows(duck_sf001, "SELECT * FROM transactions"))
+FOLDERS = ["sf0.01", "odd"]
 
 
-def test_daily_sales_stream_equals_batch(spark, sf001, duck_sf001):
-    got = rows_of(jobs.daily_sales_stream(spark, sf001))
-    assert_same_bag(got, duck_rows(duck_sf001, gold_sql.DAILY_SALES_SQL))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_equals_raw_rows(spark, folder):
+    got = rows_of(jobs.transactions_stream_ingest(spark, data_dir(folder)))
+    assert_same_bag(got, duck_rows(duck_views(data_dir(folder)), "SELECT * FROM transactions"))
 
 
-def test_card_status_stream_equals_batch(spark, sf001, duck_sf001):
-    got = rows_of(jobs.card_status_stream(spark, sf001))
-    assert_same_bag(got, duck_rows(duck_sf001, gold_sql.CARD_STATUS_SQL))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_sales_stream_equals_batch(spark, folder):
+    got = rows_of(jobs.daily_sales_stream(spark, data_dir(folder)))
+    assert_same_bag(got, duck_rows(duck_views(data_dir(folder)), gold_sql.DAILY_SALES_SQL))
 
 
-def test_card_updates_stream_equals_batch_merge(spark, sf001, duck_sf001):
-    got = rows_of(jobs.card_updates_stream_merge(spark, sf001))
-    assert_same_bag(got, duck_rows(duck_sf001, maintenance_sql.CARD_UPDATES_MERGE_SQL))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_card_status_stream_equals_batch(spark, folder):
+    got = rows_of(jobs.card_status_stream(spark, data_dir(folder)))
+    assert_same_bag(got, duck_rows(duck_views(data_dir(folder)), gold_sql.CARD_STATUS_SQL))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_card_updates_stream_equals_batch_merge(spark, folder):
+    got = rows_of(jobs.card_updates_stream_merge(spark, data_dir(folder)))
+    assert_same_bag(got, duck_rows(duck_views(data_dir(folder)), maintenance_sql.CARD_UPDATES_MERGE_SQL))
 
 
 def _split_feed(spark, source: str, name: str, parts: int) -> list[str]:
@@ -74,3 +82,24 @@ def test_company_totals_survive_restart(spark, sf001):
 
 def test_company_totals_job_equals_batch(spark, sf001):
     assert_same_bag(rows_of(jobs.company_totals_stream(spark, sf001)), rows_of(_batch_company_totals(spark, sf001)))
+
+
+def test_card_updates_arriving_newest_first_never_regress(spark, sf001, duck_sf001):
+    from cardlake.jobs.reports import Inputs
+
+    # the updates land in four files, newest first, over two runs of the query
+    updates = spark.read.schema(RAW["card_updates"]).parquet(f"{sf001}/card_updates.parquet")
+    staging = tempfile.mkdtemp(prefix="updates-parts-") + "/parts"
+    updates.repartitionByRange(4, F.col("updated_at").desc()).write.parquet(staging)
+    files = sorted(os.path.join(staging, f) for f in os.listdir(staging) if f.endswith(".parquet"))
+    landing = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(landing, "card_updates.parquet"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="cards-"))
+    checkpoint = tempfile.mkdtemp(prefix="ck-") + "/updates"
+    cards = Inputs(spark, sf001).cards
+    for arrived in (files[:2], files[2:]):
+        for f in arrived:
+            os.link(f, os.path.join(landing, "card_updates.parquet", os.path.basename(f)))
+        S.card_updates_stream_merge(stream_feed(spark, landing, "card_updates", 1), cards, store, checkpoint)
+    got = rows_of(S.read_merged_cards(store))
+    assert_same_bag(got, duck_rows(duck_sf001, maintenance_sql.CARD_UPDATES_MERGE_SQL))
