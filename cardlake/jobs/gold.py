@@ -174,3 +174,7 @@ def flat_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store(spark, "gold")
     rebuild_flat_sales(spark, store, i.facts, i.products)
     return rebuild_flat_sales(spark, store, i.facts, i.products)
+
+
+def card_decline_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.card_decline_streaks(Inputs(spark, source_dir).facts)

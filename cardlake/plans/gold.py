@@ -206,3 +206,40 @@ SELECT CAST(COUNT(*) AS BIGINT) AS active_cards FROM s WHERE status = 'ACTIVA'""
 
 TRAILING_WINDOW_TRANSACTIONS_SQL = f"""WITH r AS ({TRANSACTIONS_RECENT_SQL})
 SELECT * FROM r WHERE CAST("timestamp" AS DATE) >= DATE '2024-12-16'"""
+
+
+def card_decline_streaks(facts: DataFrame, at_least: int = 3) -> DataFrame:
+    """Cards whose newest attempts form a run of at least ``at_least`` declines.
+
+    The run is every attempt after the card's last attempt that was not
+    declined (approved, or with an unknown flag), in the order used for card
+    status: timestamp (NULL oldest), then transaction id, then flag.  Done
+    with two aggregates and one join, no window: the last break per card is
+    a map-side combined max, and the run is counted after joining that one
+    row per card back, so a card with millions of attempts is split by the
+    adaptive skew handling instead of sorted on one task.
+    """
+    cards = facts.where(F.col("card_id").isNotNull())
+    order = F.struct(F.col("timestamp").isNotNull().alias("has_ts"), "timestamp", "transaction_id",
+                     F.coalesce(F.col("declined"), F.lit(-1)).alias("flag"))
+    keyed = cards.select("card_id", "timestamp", "declined", order.alias("k"))
+    breaks = (keyed.where(~F.coalesce(F.col("declined") == 1, F.lit(False)))
+              .groupBy("card_id").agg(F.max("k").alias("last_break")))
+    after = keyed.join(breaks, "card_id", "left").where(F.col("last_break").isNull() | (F.col("k") > F.col("last_break")))
+    runs = after.groupBy("card_id").agg(F.count(F.lit(1)).alias("streak"),
+                                        F.min("k").alias("first"), F.max("k").alias("last"))
+    return (runs.where(F.col("streak") >= at_least)
+            .select("card_id", "streak", F.col("first.timestamp").alias("streak_start"),
+                    F.col("last.timestamp").alias("last_attempt")))
+
+
+CARD_DECLINE_STREAKS_SQL = f"""{_W},
+k AS (SELECT card_id, "timestamp", declined,
+             row_number() OVER (PARTITION BY card_id ORDER BY "timestamp" DESC NULLS LAST, transaction_id DESC,
+                                COALESCE(declined, -1) DESC) AS rn
+      FROM facts WHERE card_id IS NOT NULL),
+b AS (SELECT card_id, MIN(rn) FILTER (WHERE declined IS DISTINCT FROM 1) AS first_break FROM k GROUP BY card_id),
+r AS (SELECT k.* FROM k JOIN b USING (card_id) WHERE b.first_break IS NULL OR k.rn < b.first_break)
+SELECT card_id, CAST(COUNT(*) AS BIGINT) AS streak, arg_max("timestamp", rn) AS streak_start,
+       arg_min("timestamp", rn) AS last_attempt
+FROM r GROUP BY card_id HAVING COUNT(*) >= 3"""

@@ -31,6 +31,7 @@ CASES = [
     (jobs.product_sales_ranking, G.PRODUCT_SALES_RANKING_SQL),
     (jobs.card_status, G.CARD_STATUS_SQL),
     (jobs.active_card_count, G.ACTIVE_CARD_COUNT_SQL),
+    (jobs.card_decline_streaks, G.CARD_DECLINE_STREAKS_SQL),
     (jobs.day_over_day_sales, T.DAY_OVER_DAY_SALES_SQL),
     (jobs.year_to_date_sales, T.YEAR_TO_DATE_SALES_SQL),
     (jobs.third_purchase, T.THIRD_PURCHASE_SQL),
