@@ -48,17 +48,17 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
         plain_decimal("lat").alias("lat"), plain_decimal("longitude").alias("longitude"))
 
 
-def typed_users(raw: DataFrame, region: str) -> DataFrame:
+def typed_users(rows: DataFrame) -> DataFrame:
     birth = F.coalesce(month_name_date("birth_date"), expiry_date("birth_date"))
-    return raw.withColumn("birth_date", birth).withColumn("region", F.lit(region))
+    return rows.withColumn("birth_date", birth)
 
 
 def typed_cards(raw: DataFrame) -> DataFrame:
     return raw.withColumn("expiring_date", expiry_date("expiring_date"))
 
 
-def load_table(rows: DataFrame, key: str, parents: dict[str, DataFrame] | None = None) -> LoadResult:
-    """Collapse copies, reject NULL or repeated keys and orphans.
+def check_table(rows: DataFrame, key: str, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Distinct rows with their number of copies and a reject reason (NULL = loads).
 
     ``parents`` maps a foreign-key column to a one-column DataFrame of
     loaded parent keys.
@@ -72,7 +72,12 @@ def load_table(rows: DataFrame, key: str, parents: dict[str, DataFrame] | None =
         flag = f"_orphan_{fk}"
         checked = flag_orphans(checked, fk, parent, parent.columns[0], flag)
         reason = reason.when(F.col(flag), F.lit(f"unknown_{fk}"))
-    checked = checked.withColumn("reason", reason).select(*cols, "copies", "reason")
+    return checked.withColumn("reason", reason).select(*cols, "copies", "reason")
+
+
+def split_checked(checked: DataFrame) -> LoadResult:
+    """Loaded rows (one per key) and rejected rows (with reason and copies)."""
+    cols = [c for c in checked.columns if c not in ("copies", "reason")]
     loaded = checked.where(F.col("reason").isNull()).select(*cols)
     rejected = checked.where(F.col("reason").isNotNull())
     surplus = (checked.where(F.col("reason").isNull() & (F.col("copies") > 1))
@@ -80,18 +85,26 @@ def load_table(rows: DataFrame, key: str, parents: dict[str, DataFrame] | None =
     return LoadResult(loaded, rejected.unionByName(surplus))
 
 
-def load_users(american: DataFrame, european: DataFrame) -> LoadResult:
+def load_table(rows: DataFrame, key: str, parents: dict[str, DataFrame] | None = None) -> LoadResult:
+    """Collapse copies, reject NULL or repeated keys and orphans."""
+    return split_checked(check_table(rows, key, parents))
+
+
+def check_users(american: DataFrame, european: DataFrame) -> DataFrame:
     """Both feeds tagged America / Europe; an id in both keeps its American row."""
-    a = typed_users(american, "America")
-    e = typed_users(european, "Europe")
+    a = american.withColumn("region", F.lit("America"))
+    e = european.withColumn("region", F.lit("Europe"))
     american_ids = american.select("id").distinct()
-    am = load_table(a, "id")
-    eu = load_table(e.join(american_ids, "id", "left_anti"), "id")
     shadowed = (e.join(american_ids, "id", "left_semi")
                 .groupBy(*e.columns).agg(F.count(F.lit(1)).alias("copies"))
                 .withColumn("reason", F.lit(DUPLICATE_KEY)))
-    return LoadResult(am.loaded.unionByName(eu.loaded),
-                      am.rejected.unionByName(eu.rejected).unionByName(shadowed))
+    return (check_table(a, "id")
+            .unionByName(check_table(e.join(american_ids, "id", "left_anti"), "id"))
+            .unionByName(shadowed))
+
+
+def load_users(american: DataFrame, european: DataFrame) -> LoadResult:
+    return split_checked(check_users(american, european))
 
 
 @dataclass
@@ -108,26 +121,37 @@ class StarSchema:
 
 
 def load_star_schema(feeds, transactions: DataFrame | None = None, store=None) -> StarSchema:
-    """Load parents before facts.  With ``store``, each loaded table is written
-    (and re-read) before its children are checked against it."""
-    def persist(name: str, res: LoadResult) -> LoadResult:
+    """Load parents before facts.
+
+    Keys and copies are checked on the raw rows (so two deliveries that
+    differ only in how a value is written are two versions, not copies);
+    values are typed once a row is accepted.  With ``store``, each target's
+    checked rows are written once (table ``star_<name>_checked``) and the
+    loaded table ``star_<name>`` and the rejects ``star_<name>_rejected``
+    are cut from it, so children are checked against the stored parents
+    and no check runs twice.
+    """
+    def persist(name: str, checked: DataFrame, typed=lambda df: df) -> LoadResult:
+        if store is not None:
+            checked = store.replace(checked, f"star_{name}_checked")
+        result = split_checked(checked)
+        result = LoadResult(typed(result.loaded), result.rejected)
         if store is None:
-            return res
-        loaded = store.replace(res.loaded, f"star_{name}")
-        rejected = store.replace(res.rejected, f"star_{name}_rejected")
-        return LoadResult(loaded, rejected)
-
-    companies = persist("companies", load_table(feeds.companies, "company_id"))
-    users = persist("users", load_users(feeds.american_users, feeds.european_users))
-    cards = persist("credit_cards", load_table(typed_cards(feeds.credit_cards), "id",
-                                               {"user_id": users.loaded.select("id")}))
-    products = persist("products", load_table(feeds.products, "id"))
+            return result
+        return LoadResult(store.replace(result.loaded, f"star_{name}"),
+                          store.replace(result.rejected, f"star_{name}_rejected"))
+
+    companies = persist("companies", check_table(feeds.companies, "company_id"))
+    users = persist("users", check_users(feeds.american_users, feeds.european_users), typed_users)
+    cards = persist("credit_cards", check_table(feeds.credit_cards, "id", {"user_id": users.loaded.select("id")}),
+                    typed_cards)
+    products = persist("products", check_table(feeds.products, "id"))
     raw_tx = feeds.transactions if transactions is None else transactions
-    facts = persist("transactions", load_table(typed_transactions(raw_tx), "id", {
+    facts = persist("transactions", check_table(raw_tx, "id", {
         "card_id": cards.loaded.select("id"),
         "business_id": companies.loaded.select("company_id"),
         "user_id": users.loaded.select("id"),
-    }))
+    }), typed_transactions)
     return StarSchema(companies, users, cards, products, facts)
 
 

@@ -199,3 +199,47 @@ def test_parse_profile_matches_brute_force(spark, folder):
     con = duck_views(data_dir(folder))
     got = rows_of(jobs.feed_parse_profile(spark, data_dir(folder)))
     assert_same_bag(got, _brute_force_parse_profile(con))
+
+
+def _brute_force_star_counts(con):
+    """Rows read and loaded per star table, computed in plain Python."""
+    from collections import Counter
+
+    def rows(sql):
+        return con.sql(sql).fetchall()
+
+    def check(raw, key, parents=()):
+        distinct = Counter(raw)
+        versions = Counter(r[key] for r in distinct)
+        return [r for r in distinct if r[key] is not None and versions[r[key]] == 1
+                and all(r[i] is None or r[i] in allowed for i, allowed in parents)]
+
+    out = {}
+    companies = rows("SELECT * FROM companies")
+    loaded_companies = check(companies, 0)
+    out["companies"] = (len(companies), len(loaded_companies))
+    american = rows("SELECT * FROM american_users")
+    european = rows("SELECT * FROM european_users")
+    american_ids = {r[0] for r in american}
+    loaded_users = check(american, 0) + check([r for r in european if r[0] not in american_ids], 0)
+    out["users"] = (len(american) + len(european), len(loaded_users))
+    user_ids = {r[0] for r in loaded_users}
+    cards = rows("SELECT * FROM credit_cards")
+    loaded_cards = check(cards, 0, [(1, user_ids)])
+    out["credit_cards"] = (len(cards), len(loaded_cards))
+    products = rows("SELECT * FROM products")
+    out["products"] = (len(products), len(check(products, 0)))
+    tx = rows("SELECT * FROM transactions")
+    loaded_tx = check(tx, 0, [(1, {r[0] for r in loaded_cards}), (2, {r[0] for r in loaded_companies}),
+                              (7, user_ids)])
+    out["transactions"] = (len(tx), len(loaded_tx))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_star_schema_matches_brute_force(spark, folder):
+    from conftest import data_dir, duck_views
+
+    want = _brute_force_star_counts(duck_views(data_dir(folder)))
+    got = {r.table_name: (r.rows_read, r.rows_loaded) for r in jobs.load_star_schema(spark, data_dir(folder)).collect()}
+    assert got == want
