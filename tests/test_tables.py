@@ -243,3 +243,44 @@ def test_star_schema_matches_brute_force(spark, folder):
     want = _brute_force_star_counts(duck_views(data_dir(folder)))
     got = {r.table_name: (r.rows_read, r.rows_loaded) for r in jobs.load_star_schema(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+def test_insert_batch_matches_brute_force(spark, sf001, duck_sf001):
+    import re
+    from collections import Counter
+
+    def rows(sql):
+        return duck_sf001.sql(sql).fetchall()
+
+    def check(raw, key, parents=()):
+        distinct = Counter(raw)
+        versions = Counter(r[key] for r in distinct)
+        return [r for r in distinct if r[key] is not None and versions[r[key]] == 1
+                and all(r[i] is None or r[i] in allowed for i, allowed in parents)]
+
+    companies = {r[0] for r in check(rows("SELECT * FROM companies"), 0)}
+    american = rows("SELECT * FROM american_users")
+    american_ids = {r[0] for r in american}
+    users = {r[0] for r in check(american, 0)} | {
+        r[0] for r in check([r for r in rows("SELECT * FROM european_users") if r[0] not in american_ids], 0)}
+    cards = {r[0] for r in check(rows("SELECT * FROM credit_cards"), 0, [(1, users)])}
+    tx = rows("SELECT * FROM transactions")
+    early = [r for r in tx if r[3] is not None and re.match(r"[0-9]{4}", r[3]) and int(r[3][:4]) < 2024]
+    batch = [r for r in tx if not (r[3] is not None and re.match(r"[0-9]{4}", r[3]) and int(r[3][:4]) < 2024)]
+    target = check(early, 0, [(1, cards), (2, companies), (7, users)])
+    target_ids = {r[0] for r in target}
+    batch_ids = Counter(r[0] for r in batch)
+    violating = sum(1 for r in batch if r[0] is None or r[0] in target_ids or batch_ids[r[0]] > 1
+                    or (r[1] is not None and r[1] not in cards) or (r[2] is not None and r[2] not in companies)
+                    or (r[7] is not None and r[7] not in users))
+    status = "inserted" if violating == 0 else "rejected"
+    rows_after = len(target) + (len(batch) if violating == 0 else 0)
+    got = jobs.insert_transactions_batch(spark, sf001).collect()[0]
+    assert (got.status, got.rows_after, got.violating_rows) == (status, rows_after, violating)
+
+
+def test_daily_sales_read_newest_first(spark, sf001):
+    from cardlake.jobs import gold as G
+
+    dates = [r.sale_date for r in G.daily_sales(spark, sf001).collect()]
+    assert dates == sorted(dates, reverse=True)
