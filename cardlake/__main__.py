@@ -34,8 +34,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder holding <feed>.parquet for every raw feed")
     parser.add_argument("--out", help="write the result as Parquet into this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
-    spark = configure(SparkSession.builder.appName(f"cardlake-{args.job}").getOrCreate())
+    builder = SparkSession.builder.appName(f"cardlake-{args.job}")
+    builder = builder.config("spark.ui.enabled", "true" if args.ui else "false")
+    spark = configure(builder.getOrCreate())
     result = find_job(args.job)(spark, args.source_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
