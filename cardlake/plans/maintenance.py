@@ -89,7 +89,8 @@ def daily_refresh_condition(business_id: str = "b-1000", year: int = 2020) -> Co
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
 CARD_UPDATES_MERGE_SQL = """
-WITH w AS (SELECT card_id, arg_max(iban, (updated_at, update_id)) AS new_iban FROM card_updates GROUP BY card_id)
+WITH w AS (SELECT card_id, arg_max_null(iban, (updated_at, update_id)) AS new_iban FROM card_updates
+           GROUP BY card_id)
 SELECT c.id AS card_id, c.user_id, CASE WHEN w.card_id IS NOT NULL THEN w.new_iban ELSE c.iban END AS iban,
        c.pan, c.pin, c.cvv, c.track1, c.track2, c.expiring_date
 FROM credit_cards c LEFT JOIN w ON w.card_id = c.id"""

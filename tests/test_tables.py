@@ -284,3 +284,23 @@ def test_daily_sales_read_newest_first(spark, sf001):
 
     dates = [r.sale_date for r in G.daily_sales(spark, sf001).collect()]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_newest_update_wins_even_with_null_iban(spark):
+    import datetime as dt
+
+    # made-up cards and updates: a tie on time broken by update id, a NULL newest iban, an unknown card
+    cards = spark.createDataFrame(
+        [("C1", 1, "OLD1", "p", "1", "2", "t1", "t2", "01/01/30"), ("C2", 2, "OLD2", "p", "1", "2", "t1", "t2", None)],
+        "card_id string, user_id bigint, iban string, pan string, pin string, cvv string, track1 string, "
+        "track2 string, expiring_date string")
+    t = dt.datetime(2024, 1, 1, 12, 0, 0)
+    updates = spark.createDataFrame(
+        [(1, "C1", "A", t), (2, "C1", "B", t), (3, "C2", "X", t), (4, "C2", None, t + dt.timedelta(seconds=1)),
+         (5, "C9", "Z", t)],
+        "update_id bigint, card_id string, iban string, updated_at timestamp_ntz")
+    merged, rejected = M.card_updates_merge(cards, updates)
+    assert dict((r.card_id, r.iban) for r in merged.collect()) == {"C1": "B", "C2": None}
+    assert [r.update_id for r in rejected.collect()] == [5]
+    again, _ = M.card_updates_merge(merged, updates)
+    assert sorted(again.collect()) == sorted(merged.collect())
