@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake.jobs import tables as jobs
 from cardlake.jobs.reports import Inputs
 from cardlake.plans import identity, risk
 
-from conftest import duck_rows
+from conftest import data_dir, duck_rows, duck_views
 
 
 def _union_find_groups(records):
@@ -46,11 +47,12 @@ def _union_find_groups(records):
     return out
 
 
-def test_identity_groups_match_union_find(spark, sf001, duck_sf001):
-    records = duck_rows(duck_sf001, """SELECT id, 'American', email FROM american_users UNION ALL
-                                       SELECT id, 'European', email FROM european_users""")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_identity_groups_match_union_find(spark, folder):
+    records = duck_rows(duck_views(data_dir(folder)), """SELECT id, 'American', email FROM american_users UNION ALL
+                                                          SELECT id, 'European', email FROM european_users""")
     want = _union_find_groups(records)
-    got = {(r.user_id, r.origin): r.group_id for r in jobs.user_identity_groups(spark, sf001).collect()}
+    got = {(r.user_id, r.origin): r.group_id for r in jobs.user_identity_groups(spark, data_dir(folder)).collect()}
     assert got == want
 
 
