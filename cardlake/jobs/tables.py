@@ -203,3 +203,8 @@ def decline_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_parse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.feed_parse_profile(Inputs(spark, source_dir).raw)
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cardlake.plans.arrival import late_arrival_profile as profile
+    return profile(Inputs(spark, source_dir).raw.transactions)
