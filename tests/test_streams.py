@@ -103,3 +103,23 @@ def test_card_updates_arriving_newest_first_never_regress(spark, sf001, duck_sf0
         S.card_updates_stream_merge(stream_feed(spark, landing, "card_updates", 1), cards, store, checkpoint)
     got = rows_of(S.read_merged_cards(store))
     assert_same_bag(got, duck_rows(duck_sf001, maintenance_sql.CARD_UPDATES_MERGE_SQL))
+
+
+@pytest.mark.parametrize("kind", ["daily_sales", "card_status"])
+def test_stateful_streams_survive_restart(spark, sf001, duck_sf001, kind):
+    files = _split_feed(spark, sf001, "transactions", 5)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(landing, "transactions.parquet"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix=f"{kind}-"))
+    checkpoint = tempfile.mkdtemp(prefix="ck-") + f"/{kind}"
+    run = {"daily_sales": S.daily_sales_stream, "card_status": S.card_status_stream}[kind]
+    # three runs of one query, each after more files have landed
+    for arrived in (files[:1], files[1:3], files[3:]):
+        for f in arrived:
+            os.link(f, os.path.join(landing, "transactions.parquet", os.path.basename(f)))
+        run(stream_feed(spark, landing, "transactions", 1), store, checkpoint)
+    if kind == "daily_sales":
+        got, sql = rows_of(S.read_daily_sales(store)), gold_sql.DAILY_SALES_SQL
+    else:
+        got, sql = rows_of(S.read_card_status(store)), gold_sql.CARD_STATUS_SQL
+    assert_same_bag(got, duck_rows(duck_sf001, sql))
