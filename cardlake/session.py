@@ -20,6 +20,9 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Parquet sizes on disk are compressed; scale them up so a table is only
+    # broadcast when its decompressed size is within the broadcast threshold.
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     # Streaming state (deduplication keys, per-key aggregates) on local disk
     # of each executor, checkpointed with the query, instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
