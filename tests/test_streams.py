@@ -123,3 +123,17 @@ def test_stateful_streams_survive_restart(spark, sf001, duck_sf001, kind):
     else:
         got, sql = rows_of(S.read_card_status(store)), gold_sql.CARD_STATUS_SQL
     assert_same_bag(got, duck_rows(duck_sf001, sql))
+
+
+def test_ingest_resumes_without_loss_or_repeats(spark, sf001, duck_sf001):
+    files = _split_feed(spark, sf001, "transactions", 4)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(landing, "transactions.parquet"))
+    out = tempfile.mkdtemp(prefix="bronze-")
+    # the same query started three times; the last start finds nothing new
+    for arrived in (files[:3], files[3:], []):
+        for f in arrived:
+            os.link(f, os.path.join(landing, "transactions.parquet", os.path.basename(f)))
+        S.ingest_transactions(stream_feed(spark, landing, "transactions", 1), f"{out}/bronze", f"{out}/checkpoint")
+    got = rows_of(spark.read.parquet(f"{out}/bronze"))
+    assert_same_bag(got, duck_rows(duck_sf001, "SELECT * FROM transactions"))
