@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.jobs.reports import Inputs
-from cardlake.plans import gold, maintenance as M, quality as Q, star
+from cardlake.plans import arrival, gold, identity, medallion, risk, star
+from cardlake.plans import maintenance as M
+from cardlake.plans import quality as Q
+from cardlake.plans.reports import marketing_kpis
 from cardlake.schemas import FEEDS
 from cardlake.session import run_folder
 from cardlake.sources.feeds import feed_path
@@ -159,42 +162,35 @@ def daily_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- bronze, export, layout audit, medallion ---------------------------------------------
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cardlake.plans.medallion import bronze_ingest as ingest
-    return ingest(Inputs(spark, source_dir).raw, _store(spark, "bronze"))
+    return medallion.bronze_ingest(Inputs(spark, source_dir).raw, _store(spark, "bronze"))
 
 
 def marketing_kpis_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cardlake.plans.medallion import export_csv
-    from cardlake.plans.reports import marketing_kpis
     i = Inputs(spark, source_dir)
-    return export_csv(marketing_kpis(i.facts, i.companies), _store(spark, "export"), "marketing_kpis_export")
+    return medallion.export_csv(marketing_kpis(i.facts, i.companies), _store(spark, "export"), "marketing_kpis_export")
 
 
 def scan_footprint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cardlake.plans.medallion import scan_footprint_audit as audit
     i = Inputs(spark, source_dir)
     store = _store(spark, "gold")
     recent = store.replace(gold.transactions_recent(i.clean), "transactions_recent")
     fact = store.replace(gold.with_partition_date(recent), "fact_transactions_optimized",
                          **gold.FACT_LAYOUT)
-    return audit(recent, fact)
+    return medallion.scan_footprint_audit(recent, fact)
 
 
 def medallion_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cardlake.plans.medallion import medallion_build as build
-    return build(spark, Inputs(spark, source_dir).raw, _store(spark, "medallion"))
+    return medallion.medallion_build(spark, Inputs(spark, source_dir).raw, _store(spark, "medallion"))
 
 
 # --- identities and risk ----------------------------------------------------------------
 
 def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cardlake.plans.identity import user_identity_groups as groups
-    return groups(Inputs(spark, source_dir).users)
+    return identity.user_identity_groups(Inputs(spark, source_dir).users)
 
 
 def decline_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trains on attempts before 2023, saves the model, writes and returns the scores."""
-    from cardlake.plans import risk
     store = _store(spark, "risk")
     model, rows, _ = risk.train(Inputs(spark, source_dir).facts)
     model.write().overwrite().save(f"{store.root}/model")
@@ -206,5 +202,4 @@ def feed_parse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    from cardlake.plans.arrival import late_arrival_profile as profile
-    return profile(Inputs(spark, source_dir).raw.transactions)
+    return arrival.late_arrival_profile(Inputs(spark, source_dir).raw.transactions)

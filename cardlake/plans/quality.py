@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.parse import EVENT_TIME, PLAIN_DECIMAL, expiry_date, month_name_date
+from cardlake.functions.parse import (EVENT_TIME, PLAIN_DECIMAL, digits_only, event_time, expiry_date,
+                                      integer_token, month_name_date, plain_decimal)
 from cardlake.operators.integrity import column_rule_violations, key_violations, orphan_keys, union_all
 from cardlake.operators.joins import flag_orphans
 from cardlake.plans.silver import users_combined
@@ -199,8 +200,6 @@ CHECK_COLUMN_RULES_SQL = _column_rules_sql()
 
 
 def _parsers():
-    from cardlake.functions.parse import digits_only, event_time, integer_token, plain_decimal
-
     def any_junk_token(c):
         return F.exists(F.split(F.col(c), ","), lambda t: integer_token(t).isNull())
 
