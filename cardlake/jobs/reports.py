@@ -11,7 +11,14 @@ from cardlake.sources.feeds import Feeds
 
 
 class Inputs:
-    """Silver inputs derived from one feed folder (lazy DataFrames)."""
+    """Silver inputs derived from one feed folder (lazy DataFrames).
+
+    Every property re-derives its table from the raw feeds, which is what a
+    one-off job over a delivery needs.  ``BuiltInputs`` serves the same
+    properties from the tables a medallion build stored, so scheduled
+    reports read the deduplicated facts once stored instead of re-running
+    the deduplication.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         configure(spark)
@@ -43,6 +50,37 @@ class Inputs:
         return silver.products_clean(self.raw.products)
 
 
+class BuiltInputs:
+    """The silver tables of a medallion build (see plans.medallion)."""
+
+    def __init__(self, store):
+        self.store = store
+
+    @property
+    def clean(self) -> DataFrame:
+        return self.store.read("transactions_clean")
+
+    @property
+    def facts(self) -> DataFrame:
+        return self.store.read("clean_facts")
+
+    @property
+    def companies(self) -> DataFrame:
+        return self.store.read("companies_clean")
+
+    @property
+    def users(self) -> DataFrame:
+        return self.store.read("users_combined")
+
+    @property
+    def cards(self) -> DataFrame:
+        return self.store.read("credit_cards_clean")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.store.read("products_clean")
+
+
 def selling_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return R.selling_countries(i.facts, i.companies)

@@ -172,9 +172,30 @@ def stored_rows(spark: SparkSession, store: TableStore, stage: str) -> DataFrame
     return table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("table_name"), "rows")
 
 
+# Catalog database of every stored table of the build.
+LAYERS = {
+    **{f"bronze_{name}": ("bronze", name) for name in FEEDS},
+    "products_clean": ("silver", "products_clean"), "transactions_clean": ("silver", "transactions_clean"),
+    "clean_facts": ("silver", "clean_facts"), "users_combined": ("silver", "users_combined"),
+    "companies_clean": ("silver", "companies_clean"), "credit_cards_clean": ("silver", "credit_cards_clean"),
+    "marketing_kpis": ("gold", "marketing_kpis"), "product_sales_ranking": ("gold", "product_sales_ranking"),
+    "transactions_recent": ("silver", "transactions_recent"),
+    "fact_transactions_optimized": ("gold", "fact_transactions_optimized"),
+    "daily_sales": ("gold", "daily_sales"), "transactions_flat_taxed": ("gold", "transactions_flat_taxed"),
+}
+
+
+def publish_build(store: TableStore) -> list[str]:
+    """Register every stored table of a build in the bronze, silver and gold databases."""
+    return [store.publish(name, database, table) for name, (database, table) in LAYERS.items()
+            if store.exists(name)]
+
+
 def medallion_build(spark: SparkSession, feeds, store: TableStore, fail_before: str | None = None) -> DataFrame:
     """Run every unfinished stage in order and report stored row counts.
 
+    Finished tables are registered as catalog tables (``bronze.*``,
+    ``silver.*``, ``gold.*``) pointing at their current versions.
     ``fail_before`` stops the run with StageFailed just before that stage
     (used to rehearse recovery).
     """
@@ -186,6 +207,7 @@ def medallion_build(spark: SparkSession, feeds, store: TableStore, fail_before:
             raise StageFailed(f"stopped before {stage}")
         steps[stage]()
         store.write_marker(_marker(store, stage), dt.datetime.now(dt.timezone.utc).isoformat())
+    publish_build(store)
     frames = [stored_rows(spark, store, s) for s in STAGES]
     out = frames[0]
     for f in frames[1:]:

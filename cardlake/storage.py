@@ -126,3 +126,30 @@ class TableStore:
             return self.replace(df, name)
         df.write.mode("append").parquet(path)
         return self.spark.read.parquet(path)
+
+    def publish(self, name: str, database: str, table: str | None = None) -> str:
+        """Expose the current version of ``name`` as catalog table ``database.table``.
+
+        The catalog entry is an external table pointing at the version
+        folder; publishing again after a replacement moves it to the new
+        version.  Nothing is dropped or deleted.  Day partitions of a
+        partitioned table are registered from its folders.
+        """
+        path = self.current(name)
+        if path is None:
+            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        qualified = f"{database}.{table or name}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        partitions = [c for c in self._children(path) if "=" in c]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                            for f in self.spark.read.parquet(path).schema.fields)
+        partition_clause = ""
+        if partitions:
+            partition_clause = f" PARTITIONED BY ({partitions[0].split('=')[0]})"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet"
+                       f"{partition_clause} LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(qualified)
+        return qualified

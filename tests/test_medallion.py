@@ -113,3 +113,27 @@ def test_latest_version_wins_within_one_second(spark):
         store.replace(spark.range(1).selectExpr(f"{value} AS v"), "t")
     assert store.read("t").collect()[0].v == 4
     assert len(store.versions("t")) == 5
+
+
+def test_reports_over_built_tables_equal_reports_over_feeds(spark, sf001):
+    from cardlake.jobs.reports import BuiltInputs, Inputs
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="built-"))
+    MD.medallion_build(spark, Feeds(spark, sf001), store)
+    built, raw = BuiltInputs(store), Inputs(spark, sf001)
+    for plan in (lambda i: R.sales_by_country(i.facts, i.companies), lambda i: R.vip_customers(i.facts, i.users)):
+        assert sorted(plan(built).collect()) == sorted(plan(raw).collect())
+
+
+def test_build_tables_are_queryable_by_name(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="catalog-"))
+    MD.medallion_build(spark, Feeds(spark, sf001), store)
+    assert spark.table("gold.daily_sales").count() == store.read("daily_sales").count()
+    assert spark.table("bronze.transactions").count() == Feeds(spark, sf001).transactions.count()
+    pruned = spark.sql("SELECT * FROM gold.fact_transactions_optimized WHERE txn_date >= DATE '2024-12-16'")
+    assert "PartitionFilters" in _plan_text(pruned)
+    assert pruned.select("txn_date").distinct().count() == 31
+
+
+def _plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
