@@ -2,9 +2,10 @@
 
 Every job keeps its progress and operator state in a checkpoint folder, so
 it can be stopped at any point and restarted without losing or repeating
-input.  Aggregates run in update mode and are upserted into versioned
-tables by ``foreachBatch``; an upsert replaces rows by key, so replaying a
-micro-batch after a failure writes the same table again.
+input.  Aggregates run in update mode; ``foreachBatch`` appends each
+micro-batch's changed rows to a changelog table, and readers take the
+newest row per key, so the result is an upsert by key and replaying a
+micro-batch after a failure changes nothing.
 
 Deduplication of identical raw rows keeps one state entry per distinct row
 (RocksDB-backed where configured, partitioned across shuffle partitions),
@@ -38,7 +39,7 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _upsert(store: TableStore, name: str, keys: list[str]):
+def _changelog_sink(store: TableStore, name: str):
     """foreachBatch sink: append the batch's rows, tagged with the epoch, to a changelog.
 
     Writing a micro-batch costs only the batch, however large the table.
@@ -93,7 +94,7 @@ def daily_sales_stream(stream: DataFrame, store: TableStore, checkpoint: str, av
     daily = (clean_distinct(stream).where(F.col("timestamp").isNotNull())
              .groupBy(F.to_date("timestamp").alias("sale_date"))
              .agg(money_sum("amount").alias("total_sold")))
-    writer = daily.writeStream.outputMode("update").foreachBatch(_upsert(store, "daily_sales", ["sale_date"]))
+    writer = daily.writeStream.outputMode("update").foreachBatch(_changelog_sink(store, "daily_sales"))
     return _run(writer, checkpoint, available_now)
 
 
@@ -108,7 +109,7 @@ def company_totals_stream(stream: DataFrame, store: TableStore, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("transactions"),
                    money_sum(F.when(F.col("declined") == 0, F.col("amount"))).alias("approved")))
     writer = totals.writeStream.outputMode("update").foreachBatch(
-        _upsert(store, "company_totals", ["business_id"]))
+        _changelog_sink(store, "company_totals"))
     return _run(writer, checkpoint, available_now)
 
 
@@ -152,7 +153,7 @@ def card_status_stream(stream: DataFrame, store: TableStore, checkpoint: str, av
         _newest_three, outputStructType="card_id string, status string",
         stateStructType=STATUS_STATE,
         outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
-    writer = status.writeStream.outputMode("update").foreachBatch(_upsert(store, "card_status", ["card_id"]))
+    writer = status.writeStream.outputMode("update").foreachBatch(_changelog_sink(store, "card_status"))
     return _run(writer, checkpoint, available_now)
 
 
@@ -173,8 +174,8 @@ def card_updates_stream_merge(updates: DataFrame, cards: DataFrame, store: Table
     winners = (updates.groupBy("card_id")
                .agg(F.max(F.struct("updated_at", "update_id", "iban")).alias("w"))
                .select("card_id", "w.updated_at", "w.update_id", F.col("w.iban").alias("new_iban")))
-    applied = _upsert(store, "applied_updates", ["card_id"])
-    rejected = _upsert(store, "card_updates_rejected", ["card_id"])
+    applied = _changelog_sink(store, "applied_updates")
+    rejected = _changelog_sink(store, "card_updates_rejected")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         applied(batch.join(base_keys, "card_id", "left_semi"), epoch_id)
