@@ -72,33 +72,6 @@ def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.load_report(schema)
 
 
-def _year_before(year: int):
-    t = F.col("timestamp")
-    return t.rlike("^[0-9]{4}") & (F.substring(t, 1, 4).cast("int") < year)
-
-
-def insert_transactions_batch(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
-    """All-or-nothing append of the rows from ``year`` on to a star fact table
-    loaded from the earlier rows."""
-    raw = Inputs(spark, source_dir).raw
-    early = raw.transactions.where(_year_before(year))
-    later = raw.transactions.where(~F.coalesce(_year_before(year), F.lit(False)))
-    store = _store(spark, "star")
-    schema = star.load_star_schema(raw, transactions=early, store=store)
-    target = schema.transactions.loaded
-    batch = star.typed_transactions(later)
-    parents = {"card_id": schema.credit_cards.loaded.select("id"),
-               "business_id": schema.companies.loaded.select("company_id"),
-               "user_id": schema.users.loaded.select("id")}
-    violating = star.batch_violations(batch, target, parents).count()
-    if violating == 0:
-        store.append(batch, "star_transactions")
-    rows_after = store.read("star_transactions").count()
-    return spark.createDataFrame(
-        [("inserted" if violating == 0 else "rejected", rows_after, violating)],
-        "status string, rows_after bigint, violating_rows bigint")
-
-
 def placeholder_companies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the companies table with placeholders appended; returns the placeholders."""
     i = Inputs(spark, source_dir)

@@ -176,3 +176,28 @@ def batch_violations(batch: DataFrame, target: DataFrame, parents: dict[str, Dat
         flagged = flag_orphans(flagged, fk, parent, parent.columns[0], flag)
         bad = bad | F.col(flag)
     return flagged.where(bad)
+
+
+def loaded_parents(schema: StarSchema) -> dict[str, DataFrame]:
+    """Parent keys a transaction's foreign keys must name."""
+    return {"card_id": schema.credit_cards.loaded.select("id"),
+            "business_id": schema.companies.loaded.select("company_id"),
+            "user_id": schema.users.loaded.select("id")}
+
+
+def insert_batch(store, table: str, batch: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """All-or-nothing insert of ``batch`` into the stored ``table``.
+
+    The batch is appended only when no row breaks a key rule (see
+    ``batch_violations``); otherwise the table is left as it was.  Returns
+    one row: status ('inserted' or 'rejected'), rows_after (the table's row
+    count after the statement) and violating_rows.
+    """
+    target = store.read(table)
+    violating = batch_violations(batch, target.select("id"), parents).count()
+    if violating == 0:
+        store.append(batch.select(*target.columns), table)
+    rows_after = store.read(table).count()
+    return batch.sparkSession.createDataFrame(
+        [("inserted" if violating == 0 else "rejected", rows_after, violating)],
+        "status string, rows_after bigint, violating_rows bigint")

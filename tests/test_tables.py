@@ -79,13 +79,6 @@ def test_star_schema_counts_reconcile(spark, sf001, duck_sf001):
     assert rows["transactions"].rows_rejected > 0
 
 
-def test_insert_batch_is_all_or_nothing(spark, sf001):
-    row = jobs.insert_transactions_batch(spark, sf001).collect()[0]
-    assert row.status in ("inserted", "rejected")
-    if row.status == "rejected":
-        assert row.violating_rows > 0
-
-
 def _brute_force_quarantine(con):
     """Row-by-row reasons computed in plain Python from the DuckDB feeds."""
     import re
@@ -245,40 +238,6 @@ def test_star_schema_matches_brute_force(spark, folder):
     assert got == want
 
 
-def test_insert_batch_matches_brute_force(spark, sf001, duck_sf001):
-    import re
-    from collections import Counter
-
-    def rows(sql):
-        return duck_sf001.sql(sql).fetchall()
-
-    def check(raw, key, parents=()):
-        distinct = Counter(raw)
-        versions = Counter(r[key] for r in distinct)
-        return [r for r in distinct if r[key] is not None and versions[r[key]] == 1
-                and all(r[i] is None or r[i] in allowed for i, allowed in parents)]
-
-    companies = {r[0] for r in check(rows("SELECT * FROM companies"), 0)}
-    american = rows("SELECT * FROM american_users")
-    american_ids = {r[0] for r in american}
-    users = {r[0] for r in check(american, 0)} | {
-        r[0] for r in check([r for r in rows("SELECT * FROM european_users") if r[0] not in american_ids], 0)}
-    cards = {r[0] for r in check(rows("SELECT * FROM credit_cards"), 0, [(1, users)])}
-    tx = rows("SELECT * FROM transactions")
-    early = [r for r in tx if r[3] is not None and re.match(r"[0-9]{4}", r[3]) and int(r[3][:4]) < 2024]
-    batch = [r for r in tx if not (r[3] is not None and re.match(r"[0-9]{4}", r[3]) and int(r[3][:4]) < 2024)]
-    target = check(early, 0, [(1, cards), (2, companies), (7, users)])
-    target_ids = {r[0] for r in target}
-    batch_ids = Counter(r[0] for r in batch)
-    violating = sum(1 for r in batch if r[0] is None or r[0] in target_ids or batch_ids[r[0]] > 1
-                    or (r[1] is not None and r[1] not in cards) or (r[2] is not None and r[2] not in companies)
-                    or (r[7] is not None and r[7] not in users))
-    status = "inserted" if violating == 0 else "rejected"
-    rows_after = len(target) + (len(batch) if violating == 0 else 0)
-    got = jobs.insert_transactions_batch(spark, sf001).collect()[0]
-    assert (got.status, got.rows_after, got.violating_rows) == (status, rows_after, violating)
-
-
 def test_daily_sales_read_newest_first(spark, sf001):
     from cardlake.jobs import gold as G
 
@@ -304,3 +263,25 @@ def test_newest_update_wins_even_with_null_iban(spark):
     assert [r.update_id for r in rejected.collect()] == [5]
     again, _ = M.card_updates_merge(merged, updates)
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_batch_insert_is_all_or_nothing(spark):
+    import tempfile
+
+    from cardlake.plans import star
+    from cardlake.storage import TableStore
+
+    # made-up fact table, parents and two batches: one clean, one with a repeated id
+    cols = "id string, card_id string, business_id string, amount double"
+    store = TableStore(spark, tempfile.mkdtemp(prefix="insert-"))
+    store.replace(spark.createDataFrame([("T1", "C1", "B1", 10.0)], cols), "facts")
+    parents = {"card_id": spark.createDataFrame([("C1",), ("C2",)], "id string"),
+               "business_id": spark.createDataFrame([("B1",)], "company_id string")}
+    good = spark.createDataFrame([("T2", "C2", "B1", 5.0), ("T3", None, None, 1.0)], cols)
+    bad = spark.createDataFrame([("T4", "C1", "B1", 5.0), ("T4", "C1", "B1", 6.0), ("T5", "C9", "B1", 1.0)], cols)
+    first = star.insert_batch(store, "facts", good, parents).collect()[0]
+    assert (first.status, first.rows_after, first.violating_rows) == ("inserted", 3, 0)
+    second = star.insert_batch(store, "facts", bad, parents).collect()[0]
+    assert (second.status, second.rows_after, second.violating_rows) == ("rejected", 3, 3)
+    again = star.insert_batch(store, "facts", good, parents).collect()[0]
+    assert (again.status, again.rows_after, again.violating_rows) == ("rejected", 3, 2)
