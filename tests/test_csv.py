@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import types as T
 
 from cardlake.sources import csv
@@ -46,12 +47,15 @@ def test_positional_read_derives_columns(spark):
     assert sorted(r.pin_number for r in df.collect()) == [7, 42]
 
 
-def test_feed_round_trip_through_csv(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_round_trip_through_csv(spark, scale):
     from cardlake.schemas import FEEDS
     from cardlake.sources.feeds import Feeds
 
+    from conftest import data_dir
+
     folder = tempfile.mkdtemp(prefix="delivery-")
-    feeds = Feeds(spark, sf001)
+    feeds = Feeds(spark, data_dir(scale))
     for name in FEEDS:
         csv.write_csv(feeds.read(name), f"{folder}/{name}.csv", csv.separator(name))
     back = csv.CsvFeeds(spark, folder)
