@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.session import materialize
+
 # Largest key set shipped whole to every task (rows of one key column).
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -35,9 +37,10 @@ def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str)
 def flag_orphans(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """``df`` plus a boolean ``flag``: true where the non-null key has no parent.
 
-    The wide table is joined only with the orphan key set, broadcast when
-    its counted size allows, so the common case moves no wide rows at all.
+    The orphan key set is computed once and written to the shared folder,
+    then counted; the wide table is joined with it, broadcast when the count
+    allows, so the common case moves no wide rows at all.
     """
-    orphans = orphan_keys(df, key, parent, parent_key).withColumn(flag, F.lit(True))
+    orphans = materialize(orphan_keys(df, key, parent, parent_key).withColumn(flag, F.lit(True)), "orphan_keys")
     joined = df.join(broadcast_if_small(orphans), key, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.parse import event_time, expiry_date, month_name_date, plain_decimal
 from cardlake.operators.joins import broadcast_if_small, flag_orphans
+from cardlake.session import materialize
 
 # Reject reasons, in the order they are checked.
 NULL_KEY, DUPLICATE_KEY, DUPLICATE_ROW = "null_key", "duplicate_key", "duplicate_row"
@@ -168,7 +169,7 @@ def batch_violations(batch: DataFrame, target: DataFrame, parents: dict[str, Dat
     in the batch, or a non-null foreign key with no loaded parent."""
     repeated = batch.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
     existing = batch.select("id").distinct().join(target.select("id"), "id", "left_semi")
-    clashes = repeated.unionByName(existing).distinct().withColumn("_clash", F.lit(True))
+    clashes = materialize(repeated.unionByName(existing).distinct().withColumn("_clash", F.lit(True)), "batch_clashes")
     flagged = batch.join(broadcast_if_small(clashes), "id", "left")
     bad = F.col("id").isNull() | F.col("_clash").isNotNull()
     for fk, parent in parents.items():
