@@ -45,9 +45,16 @@ def year_to_date_sales(daily: DataFrame) -> DataFrame:
                         rounded(F.sum("total_sold").over(w), 2).alias("sales_ytd"))
 
 
+# Purchase order within a user: time, then transaction id, then amount.  Two
+# versions of one id at one time are otherwise tied; ordering them by amount
+# makes every result repeatable (versions that share the amount are
+# interchangeable for every figure computed here).
+PURCHASE_ORDER = ("timestamp", "transaction_id", "amount")
+
+
 def first_purchases(facts: DataFrame, n: int = 3) -> DataFrame:
-    """The first n purchases per user (timestamp, then transaction id)."""
-    w = Window.partitionBy("user_id").orderBy("timestamp", "transaction_id")
+    """The first n purchases per user, in purchase order."""
+    w = Window.partitionBy("user_id").orderBy(*PURCHASE_ORDER)
     return (facts.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
             .select("user_id", "transaction_id", "timestamp", "amount")
             .withColumn("rn", F.row_number().over(w))
@@ -75,7 +82,7 @@ def purchase_moving_avg(facts: DataFrame) -> DataFrame:
     rows = (facts.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
             .select("user_id", "transaction_id", "timestamp", "amount")
             .withColumn("day", F.to_date("timestamp")))
-    in_day = Window.partitionBy("user_id", "day").orderBy("timestamp", "transaction_id")
+    in_day = Window.partitionBy("user_id", "day").orderBy(*PURCHASE_ORDER)
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.select("*", F.row_number().over(in_day).alias("rn"),
                        F.count(F.lit(1)).over(whole_day).alias("cnt"),
@@ -103,8 +110,10 @@ def purchase_moving_avg(facts: DataFrame) -> DataFrame:
     values = [as_money(F.col("amount")), as_money(prev1), as_money(prev2)]
     total = sum((F.coalesce(v, F.lit(0).cast("decimal(20,2)")) for v in values), F.lit(0).cast("decimal(20,2)"))
     count = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in values), F.lit(0))
+    # exact decimal sum, then one double division: the same value any engine
+    # computing sum-as-double / count produces
     return joined.select("user_id", "transaction_id", "timestamp", "amount",
-                         (total / count).cast("double").alias("moving_avg"))
+                         (total.cast("double") / count).alias("moving_avg"))
 
 
 # --- Reference SQL (DuckDB) ----------------------------------------------------------
@@ -132,7 +141,7 @@ THIRD_PURCHASE_SQL = f"""{_W},
 u AS (SELECT id AS user_id, name, surname, email, 'American' AS origin FROM american_users UNION ALL
       SELECT id, name, surname, email, 'European' FROM european_users),
 r AS (SELECT user_id, "timestamp", amount,
-             row_number() OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id) AS rn
+             row_number() OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id, amount) AS rn
       FROM facts WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
 t AS (SELECT user_id, MAX(CASE WHEN rn = 3 THEN CAST("timestamp" AS DATE) END) AS purchase_date,
              MAX(CASE WHEN rn = 3 THEN amount END) AS amount,
@@ -142,8 +151,11 @@ SELECT t.user_id, u.origin, u.name || ' ' || u.surname AS full_name, u.email, t.
        (CASE WHEN c < 0 THEN -1 ELSE 1 END) * ((2 * abs(c) + 3) // 6) / 100.0 AS avg_first_three
 FROM t JOIN u USING (user_id)"""
 
-PURCHASE_MOVING_AVG_SQL = f"""{_W}
-SELECT user_id, transaction_id, "timestamp", amount,
-       CAST(AVG(CAST(amount AS DECIMAL(20,2))) OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id
-                ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS DOUBLE) AS moving_avg
-FROM facts WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL"""
+PURCHASE_MOVING_AVG_SQL = f"""{_W},
+w AS (SELECT user_id, transaction_id, "timestamp", amount,
+             SUM(CAST(amount AS DECIMAL(20,2))) OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id,
+                 amount ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS s,
+             COUNT(amount) OVER (PARTITION BY user_id ORDER BY "timestamp", transaction_id, amount
+                 ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n
+      FROM facts WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT user_id, transaction_id, "timestamp", amount, CAST(s AS DOUBLE) / n AS moving_avg FROM w"""
