@@ -46,9 +46,12 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_bag(got, want)
 
 
-def test_moving_average_matches_plain_window(spark, sf001, duck_sf001):
-    got = {(r[0], r[1], r[2]): r[4] for r in rows_of(jobs.purchase_moving_avg(spark, sf001))}
-    want = {(r[0], r[1], r[2]): r[4] for r in duck_rows(duck_sf001, T.PURCHASE_MOVING_AVG_SQL)}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_moving_average_matches_plain_window(spark, folder):
+    from conftest import data_dir, duck_views
+
+    got = {(r[0], r[1], r[2]): r[4] for r in rows_of(jobs.purchase_moving_avg(spark, data_dir(folder)))}
+    want = {(r[0], r[1], r[2]): r[4] for r in duck_rows(duck_views(data_dir(folder)), T.PURCHASE_MOVING_AVG_SQL)}
     assert got.keys() == want.keys()
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
 
