@@ -137,3 +137,13 @@ def test_build_tables_are_queryable_by_name(spark, sf001):
 
 def _plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bronze_rerun_replaces_copies_with_equal_ones(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="bronze-"))
+    feeds = Feeds(spark, sf001)
+    first = sorted(MD.bronze_ingest(feeds, store).collect())
+    second = sorted(MD.bronze_ingest(feeds, store).collect())
+    assert first == second
+    assert len(store.versions("bronze_transactions")) == 2
+    assert store.read("bronze_transactions").count() == feeds.transactions.count()

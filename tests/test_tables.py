@@ -285,3 +285,14 @@ def test_batch_insert_is_all_or_nothing(spark):
     assert (second.status, second.rows_after, second.violating_rows) == ("rejected", 3, 3)
     again = star.insert_batch(store, "facts", good, parents).collect()[0]
     assert (again.status, again.rows_after, again.violating_rows) == ("rejected", 3, 2)
+
+
+def test_placeholders_leave_no_fact_orphaned_on_company(spark, sf001):
+    from cardlake.jobs.reports import Inputs
+    from cardlake.operators.joins import orphan_keys
+
+    i = Inputs(spark, sf001)
+    holders = M.placeholder_companies(i.raw.transactions, i.companies)
+    assert holders.count() > 0
+    completed = i.companies.unionByName(holders)
+    assert orphan_keys(i.raw.transactions, "business_id", completed, "company_id").isEmpty()
