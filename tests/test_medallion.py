@@ -147,3 +147,14 @@ def test_bronze_rerun_replaces_copies_with_equal_ones(spark, sf001):
     assert first == second
     assert len(store.versions("bronze_transactions")) == 2
     assert store.read("bronze_transactions").count() == feeds.transactions.count()
+
+
+def test_publish_moves_the_catalog_table_to_the_newest_version(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="publish-"))
+    store.replace(spark.range(3).selectExpr("id AS v"), "numbers")
+    name = store.publish("numbers", "scratch_publish")
+    assert spark.table(name).count() == 3
+    store.replace(spark.range(5).selectExpr("id AS v"), "numbers")
+    store.publish("numbers", "scratch_publish")
+    assert spark.table(name).count() == 5
+    assert len(store.versions("numbers")) == 2
