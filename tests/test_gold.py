@@ -70,3 +70,19 @@ def test_flat_sales_refresh_is_idempotent(spark, sf001, duck_sf001):
     assert_same_bag(second, duck_rows(duck_sf001, G.TRANSACTIONS_FLAT_TAXED_SQL))
     assert len(store.versions("transactions_flat_taxed")) == 2
     assert store.read("transactions_flat_taxed").count() == len(second)
+
+
+def test_decline_streaks_on_hand_built_cards(spark):
+    import datetime as dt
+
+    # made-up attempts: C1 ends with three declines after an approval, C2 has a NULL flag
+    # inside its last three, C3 has only declines (one without a time, counted as oldest)
+    t = dt.datetime(2024, 1, 1)
+    rows = [("C1", t, "a", 0), ("C1", t + dt.timedelta(hours=1), "b", 1), ("C1", t + dt.timedelta(hours=2), "c", 1),
+            ("C1", t + dt.timedelta(hours=3), "d", 1),
+            ("C2", t, "e", 1), ("C2", t + dt.timedelta(hours=1), "f", None), ("C2", t + dt.timedelta(hours=2), "g", 1),
+            ("C3", None, "h", 1), ("C3", t, "i", 1), ("C3", t + dt.timedelta(hours=1), "j", 1)]
+    facts = spark.createDataFrame(rows, "card_id string, timestamp timestamp_ntz, transaction_id string, declined int")
+    got = {r.card_id: (r.streak, r.streak_start, r.last_attempt) for r in G.card_decline_streaks(facts).collect()}
+    assert got == {"C1": (3, t + dt.timedelta(hours=1), t + dt.timedelta(hours=3)),
+                   "C3": (3, None, t + dt.timedelta(hours=1))}
