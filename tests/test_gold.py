@@ -86,3 +86,23 @@ def test_decline_streaks_on_hand_built_cards(spark):
     got = {r.card_id: (r.streak, r.streak_start, r.last_attempt) for r in G.card_decline_streaks(facts).collect()}
     assert got == {"C1": (3, t + dt.timedelta(hours=1), t + dt.timedelta(hours=3)),
                    "C3": (3, None, t + dt.timedelta(hours=1))}
+
+
+def test_day_over_day_and_year_to_date_edges(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    # made-up daily totals: a gap after 30 Dec, a zero day, and a year boundary
+    d = dt.date
+    daily = spark.createDataFrame(
+        [(d(2020, 12, 28), Decimal("100.00")), (d(2020, 12, 30), Decimal("150.00")), (d(2020, 12, 31), Decimal("0.00")),
+         (d(2021, 1, 1), Decimal("50.00")), (d(2021, 1, 2), Decimal("25.005"))],
+        "sale_date date, total_sold decimal(30,3)")
+    dod = {r.sale_date: (r.sales_previous, r.pct_change) for r in T.day_over_day_sales(daily).collect()}
+    assert dod[d(2020, 12, 28)] == (None, None)
+    assert dod[d(2020, 12, 30)] == (100.0, 50.0)
+    assert dod[d(2020, 12, 31)] == (150.0, -100.0)
+    assert dod[d(2021, 1, 1)] == (0.0, None)
+    ytd = {r.sale_date: r.sales_ytd for r in T.year_to_date_sales(daily).collect()}
+    assert ytd[d(2020, 12, 31)] == 250.0 and ytd[d(2021, 1, 1)] == 50.0
+    assert ytd[d(2021, 1, 2)] == 75.01
