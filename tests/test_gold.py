@@ -106,3 +106,36 @@ def test_day_over_day_and_year_to_date_edges(spark):
     ytd = {r.sale_date: r.sales_ytd for r in T.year_to_date_sales(daily).collect()}
     assert ytd[d(2020, 12, 31)] == 250.0 and ytd[d(2021, 1, 1)] == 50.0
     assert ytd[d(2021, 1, 2)] == 75.01
+
+
+def test_card_status_flag_patterns(spark):
+    import datetime as dt
+
+    # made-up attempts, listed oldest first per card
+    t = dt.datetime(2024, 1, 1)
+    h = dt.timedelta(hours=1)
+    rows = [("A", t, "a1", 0), ("A", t + h, "a2", 1), ("A", t + 2 * h, "a3", 1), ("A", t + 3 * h, "a4", 1),
+            ("B", t, "b1", 1), ("B", t + h, "b2", 1),
+            ("C", t, "c1", 1), ("C", t + h, "c2", None), ("C", t + 2 * h, "c3", 1)]
+    facts = spark.createDataFrame(rows, "card_id string, timestamp timestamp_ntz, transaction_id string, declined int")
+    got = dict((r.card_id, r.status) for r in G.card_status(facts).collect())
+    assert got == {"A": "INACTIVA", "B": "ACTIVA", "C": "ACTIVA"}
+
+
+def test_third_purchase_short_history_and_both_feeds(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    # made-up purchases: user 1 has two, user 2 has four; user 2 is in both feeds
+    facts = spark.createDataFrame(
+        [(1, "p1", t, 10.0), (1, "p2", t, 20.0),
+         (2, "q1", t, 1.00), (2, "q2", t + dt.timedelta(days=1), 1.01), (2, "q3", t + dt.timedelta(days=2), 1.01),
+         (2, "q4", t + dt.timedelta(days=3), 99.0)],
+        "user_id bigint, transaction_id string, timestamp timestamp_ntz, amount double")
+    users = spark.createDataFrame(
+        [(1, "Ana", "Ruiz", "a@x.example", "American"), (2, "Bo", "Li", "b@x.example", "American"),
+         (2, "Bo", "Li", "b@y.example", "European")],
+        "user_id bigint, name string, surname string, email string, origin string")
+    got = sorted((r.user_id, r.origin, r.purchase_date, r.amount, r.avg_first_three)
+                 for r in T.third_purchase(facts, users).collect())
+    assert got == [(2, "American", dt.date(2024, 1, 3), 1.01, 1.01), (2, "European", dt.date(2024, 1, 3), 1.01, 1.01)]

@@ -296,3 +296,26 @@ def test_placeholders_leave_no_fact_orphaned_on_company(spark, sf001):
     assert holders.count() > 0
     completed = i.companies.unionByName(holders)
     assert orphan_keys(i.raw.transactions, "business_id", completed, "company_id").isEmpty()
+
+
+def test_delete_keeps_unknown_conditions_and_refresh_drops_emptied_days(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cardlake.plans import gold
+
+    t = dt.datetime(2020, 5, 1, 10)
+    # made-up facts: one day only from the deleted company, one NULL company, one other company
+    facts = spark.createDataFrame(
+        [("t1", "b-1000", t, 500.0), ("t2", None, t + dt.timedelta(days=1), 500.0),
+         ("t3", "b-2", t + dt.timedelta(days=1), 10.0)],
+        "transaction_id string, business_id string, timestamp timestamp_ntz, amount double")
+    cond = M.delete_condition()
+    remaining = M.delete_where(facts, cond)
+    assert sorted(r.transaction_id for r in remaining.collect()) == ["t2", "t3"]
+    daily = gold.daily_totals(facts)
+    refreshed = M.refresh_daily_totals(daily, facts.where(F.coalesce(cond, F.lit(False))), remaining)
+    got = {r.sale_date: float(r.total_sold) for r in refreshed.collect()}
+    assert got == {dt.date(2020, 5, 2): 510.0}
+    assert sorted(got.items()) == sorted((r.sale_date, float(r.total_sold)) for r in gold.daily_totals(remaining).collect())
