@@ -82,3 +82,40 @@ def test_amount_quantiles_within_rank_bounds(spark, sf001, duck_sf001):
             target = math.ceil(p * n)
             window = values[max(0, target - 1 - slack): target + slack]
             assert value in window
+
+
+def test_hand_built_company_edges(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    cols = "transaction_id string, card_id string, business_id string, timestamp timestamp_ntz, amount double, " \
+           "declined int, product_ids string, user_id bigint, lat double, longitude double"
+    # made-up facts: b1 only declined, b2 approved; b3 has no facts at all
+    facts = spark.createDataFrame(
+        [("x1", None, "b1", t, 300.0, 1, None, 7, None, None),
+         ("x2", None, "b2", t, 500.0, 0, None, 7, None, None)], cols)
+    companies = spark.createDataFrame(
+        [("b1", "Only Declined", None, None, "germany", None), ("b2", "Seller", None, None, "Germany", None),
+         ("b3", "Idle", None, None, "Spain", None)],
+        "company_id string, company_name string, phone string, email string, country string, website string")
+    assert [r.country for r in R.selling_countries(facts, companies).collect()] == ["Germany"]
+    assert {r.company_id for r in R.companies_without_transactions(facts.withColumnRenamed(
+        "transaction_id", "id"), companies).collect()} == {"b3"}
+    assert [r.transaction_id for r in R.country_transactions(facts, companies, "Germany").collect()] == ["x2"]
+    users = spark.createDataFrame([(7, "A", "B", "e@x.example", "American")],
+                                  "user_id bigint, name string, surname string, email string, origin string")
+    # spend of exactly 800 is above 500; with threshold 800 the user is not a VIP
+    assert R.vip_customers(facts, users, more_than=800).count() == 0
+    assert R.vip_customers(facts, users).count() == 1
+
+
+def test_volume_class_boundary(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [(f"t{i}", "b1", t, 1.0, 0) for i in range(4)]
+    facts = spark.createDataFrame(rows, "transaction_id string, business_id string, timestamp timestamp_ntz, "
+                                        "amount double, declined int")
+    companies = spark.createDataFrame([("b1", "Four"), ("b2", "None")], "company_id string, company_name string")
+    got = {r.company_id: (r.transactions, r.category) for r in R.company_volume_class(facts, companies, 4).collect()}
+    assert got == {"b1": (4, "4 o menos"), "b2": (0, "4 o menos")}
