@@ -1,15 +1,13 @@
-"""Connected components of records linked through shared keys.
-
-Records and the keys they carry form a bipartite graph.  Labels start as
-each record's own number and are propagated record -> key -> record with
-min aggregations until no label changes.  Every round is two joins and two
-map-side-combined aggregations; the labels are written each round to the
-session's shared checkpoint folder and read back, so the lineage stays
-short and a lost executor recomputes one round, not all of them.
-
-A key shared by a huge number of records only ever contributes one row per
-map task to its min aggregation, and its join back to the records is split
-by adaptive skew handling.
+"""Connected components of a graph by alternating stars.
+
+Each round hooks every node's neighbours onto its smallest neighbour, first
+those above the node, then those below it.  Chains of links shorten by a factor
+each round, so the number of rounds grows with the logarithm of the longest
+chain.  Links are written to the shared checkpoint folder each round, so a lost
+executor recomputes one round.
+
+A node with a huge number of links contributes one row per map task to its
+minimum, and its join is split by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -20,23 +18,30 @@ from pyspark.sql import functions as F
 from cardlake.session import materialize
 
 
-def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest label of each record's component.
+def _star(links: DataFrame) -> DataFrame:
+    """Hook each row's ``b`` and its ``a`` onto the smallest ``b`` of that ``a``."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    return links.join(smallest, "a")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (columns ``a``, ``b``) that has a link to another.
 
-    ``edges``: (node, key) pairs; ``labels``: (node, label) with one row per
-    node.  Returns (node, label).  Stops when a round changes nothing; raises
-    if ``max_rounds`` pass without convergence.
+    A component is named by its smallest node.  Runs until no link changes;
+    loops and repeated links are allowed, NULL ends are ignored.
     """
-    edges = materialize(edges.select("node", "key").distinct(), "components")
-    current = materialize(labels.select("node", "label"), "components")
-    for _ in range(max_rounds):
-        key_min = (edges.join(current, "node").groupBy("key").agg(F.min("label").alias("label")))
-        via_keys = edges.join(key_min, "key").groupBy("node").agg(F.min("label").alias("via"))
-        nxt = (current.join(via_keys, "node", "left")
-               .select("node", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-                       (F.col("via") < F.col("label")).alias("changed")))
-        nxt = materialize(nxt, "components")
-        if nxt.where(F.col("changed")).isEmpty():
-            return nxt.select("node", "label")
-        current = nxt.select("node", "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    current = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    current = materialize(current, "components")
+    state = None
+    while True:
+        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        above = (_star(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+        hooked = _star(above)
+        below = (hooked.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(hooked.select("a", F.col("m").alias("b"))).distinct())
+        current = materialize(below, "components")
+        last, state = state, current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == last:
+            break
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from cardlake.operators.components import connected_components
 
 
-def user_identity_groups(users: DataFrame, max_rounds: int = 100) -> DataFrame:
+def user_identity_groups(users: DataFrame) -> DataFrame:
+    """(user_id, origin, group_id) for every record, over links of any length."""
     records = users.select("user_id", "origin", F.lower(F.trim("email")).alias("email_key"))
-    node = F.struct("user_id", "origin")
-    by_id = records.select(node.alias("node"), F.concat(F.lit("id:"), F.col("user_id").cast("string")).alias("key"))
-    by_email = (records.where(F.col("email_key").isNotNull())
-                .select(node.alias("node"), F.concat(F.lit("email:"), F.col("email_key")).alias("key")))
-    labels = records.select(node.alias("node"), F.col("user_id").alias("label"))
-    groups = connected_components(by_id.unionByName(by_email), labels, max_rounds)
-    return groups.select(F.col("node.user_id").alias("user_id"), F.col("node.origin").alias("origin"),
-                         F.col("label").alias("group_id"))
+    by_email = records.where("email_key IS NOT NULL")
+    first = by_email.groupBy("email_key").agg(F.min("user_id").alias("b"))
+    links = by_email.join(first, "email_key").select(F.col("user_id").alias("a"), "b")
+    groups = connected_components(links).withColumnRenamed("node", "user_id")
+    return (records.join(groups, "user_id", "left")
+            .select("user_id", "origin", F.coalesce("component", "user_id").alias("group_id")))

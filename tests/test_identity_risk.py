@@ -76,3 +76,13 @@ def test_decline_model_ranks_later_attempts(spark, sf001):
     assert scored.count() == n_later
     bounds = scored.agg(F.min("score"), F.max("score")).collect()[0]
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
+
+
+def test_a_chain_of_300_records_is_one_group(spark):
+    """Ids link the feeds, and each European record shares its email with the next American one."""
+    rows = [(i, "american", f"m{i}@x.example") for i in range(1, 151)]
+    rows += [(i, "european", f" M{i + 1}@x.example") for i in range(1, 151)]
+    users = spark.createDataFrame(rows, "user_id long, origin string, email string")
+    got = identity.user_identity_groups(users).collect()
+    assert len(got) == 300
+    assert {r.group_id for r in got} == {1}
