@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import (decontamination, language, near_duplicates, packing, quality, repeats, store, token_counts,
+from cardlake.llm import (decontamination, language, language_model, near_duplicates, packing, quality, repeats, store, token_counts,
                           token_files, tokens, web_archive)
 from cardlake.session import materialize
 
@@ -38,6 +38,12 @@ def crc32_of(data: pd.Series) -> pd.Series:
     return data.map(zlib.crc32)
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of the documents is held out of learning."""
+    documents = table(spark, source_dir, "documents")
+    return language_model.score(documents.select("doc_id", "text", (fold(10) == 0).alias("held_out")))
+
+
 def documents_as_token_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as compressed token files, read them back and describe each document."""
     index, folder = token_files.store_documents(table(spark, source_dir, "documents"), tokenizer())

@@ -21,7 +21,7 @@ CUT_BITS = 5
 #: that are only partly equal.
 PASSAGE_WORDS = 50
 #: Words in equal chunks side by side that a passage must have.
-EQUAL_WORDS = 16
+EQUAL_WORDS = 12
 _REACH = 32
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
