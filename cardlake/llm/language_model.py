@@ -24,7 +24,7 @@ from cardlake.llm.words import FOLDED_WORDS, spans, text_slices
 from cardlake.session import materialize
 
 #: Words of a block, and of what a part holds, about.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Share of a word's probability that comes from the word before it, where that is known.
 CONTEXT_SHARE = 0.4
 #: Added to each word's count, one unknown word included.
