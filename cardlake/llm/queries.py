@@ -7,9 +7,7 @@ environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +31,6 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-@F.pandas_udf("long")
-def crc32_of(data: pd.Series) -> pd.Series:
-    return data.map(zlib.crc32)
-
-
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document; a tenth of the documents is held out of learning."""
     documents = table(spark, source_dir, "documents")
@@ -48,7 +41,7 @@ def documents_as_token_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as compressed token files, read them back and describe each document."""
     index, folder = token_files.store_documents(table(spark, source_dir, "documents"), tokenizer())
     return token_files.read(spark, index, folder).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), crc32_of("ids").alias("ids_crc32"))
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

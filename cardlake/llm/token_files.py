@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.store import NewFile, new_folder, read_range, resolve
 from cardlake.llm.tokens import END_ID, encoder
+from cardlake.llm.words import text_bytes
 from cardlake.session import materialize
 
+WIDE, NARROW = np.dtype("<u4"), np.dtype("<u2")
 LANES = 1024
 BLOCK_TOKENS = 1 << 19
 CHECKPOINT_STEPS = 256
@@ -109,7 +111,7 @@ def decode_block(data: bytes, table: Frequencies, first: int = 0, last: int | No
 
 
 def token_table(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, ids) with END_ID last; ids are little-endian unsigned 32-bit integers."""
+    """(doc_id, ids) with END_ID last; ids are stored as NARROW integers if the vocabulary allows, else as WIDE ones."""
 
     def run(batches):
         ids_of, end = encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
@@ -117,20 +119,26 @@ def token_table(documents: DataFrame, tokenizer: str) -> DataFrame:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 ids = ids_of.encode(part.column("text").cast(pa.large_binary()).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([i + end for i in ids], pa.binary())],
+                ids = [i + end for i in ids]
+                if ids_of.size <= 1 << 16:
+                    flat = np.frombuffer(b"".join(ids), WIDE).astype(NARROW).tobytes()
+                    ends = np.cumsum([len(i) // 2 for i in ids]).tolist()
+                    ids = [flat[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())],
                                                  names=["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def frequencies(tokens: DataFrame) -> Frequencies:
+def frequencies(tokens: DataFrame, kind: np.dtype = WIDE) -> Frequencies:
     """Counts of all ids of all documents; what reaches the driver has the size of the vocabulary."""
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+            for at in range(0, batch.num_rows, 512):
+                data, _ = text_bytes(batch.column("ids").slice(at, 512))
+                found = np.bincount(np.frombuffer(data.tobytes(), kind))
                 total = np.pad(total, (0, max(0, len(found) - len(total))))
                 total[: len(found)] += found
         there = np.flatnonzero(total)
@@ -146,14 +154,14 @@ INDEX = ("part long, file string, block long, offset long, size long, checksum l
          "doc_ids array<long>, doc_tokens array<long>")
 
 
-def write(tokens: DataFrame, folder: str) -> DataFrame:
-    """Write (doc_id, ids) in ascending doc_id order below ``folder`` and return the stored index.
+def write(tokens: DataFrame, folder: str, kind: np.dtype = WIDE) -> DataFrame:
+    """Write (doc_id, ids), ids stored as ``kind``, in ascending doc_id order below ``folder`` and return the stored index.
 
     The index has one row per block; ``part`` and ``block`` give the order.  Equal
     doc_ids stay separate documents, ordered by their ids.  An empty table gives
     an empty index.
     """
-    table = frequencies(tokens)
+    table = frequencies(tokens, kind)
     system, path = resolve(f"{folder}/frequencies")
     with system.open_output_stream(path) as out:
         out.write(table.to_bytes())
@@ -166,10 +174,10 @@ def write(tokens: DataFrame, folder: str) -> DataFrame:
 
         def flush():
             nonlocal number, size
-            data = encode_block(np.frombuffer(b"".join(held), "<u4"), table)
+            data = encode_block(np.frombuffer(b"".join(held), kind), table)
             rows.append({"part": part, "file": file.name, "block": number, "offset": file.write(data), "size": len(data),
                          "checksum": zlib.crc32(data), "tokens": size, "doc_ids": docs.copy(),
-                         "doc_tokens": [len(h) // 4 for h in held]})
+                         "doc_tokens": [len(h) // kind.itemsize for h in held]})
             number, size = number + 1, 0
             docs.clear()
             held.clear()
@@ -179,7 +187,7 @@ def write(tokens: DataFrame, folder: str) -> DataFrame:
             for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 docs.append(doc)
                 held.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // kind.itemsize
                 if size >= BLOCK_TOKENS:
                     flush()
         if held:
@@ -229,4 +237,5 @@ def read(spark: SparkSession, index: DataFrame, folder: str) -> DataFrame:
 def store_documents(documents: DataFrame, tokenizer: str, folder: str | None = None) -> tuple[DataFrame, str]:
     """Encode documents, write them as token files and return the index and the folder."""
     folder = folder or new_folder(documents.sparkSession, "token-files")
-    return write(materialize(token_table(documents, tokenizer), "tokens"), folder), folder
+    kind = NARROW if encoder(tokenizer).size <= 1 << 16 else WIDE
+    return write(materialize(token_table(documents, tokenizer), "tokens"), folder, kind), folder

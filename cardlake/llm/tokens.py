@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import compress, islice
+from operator import add
 
 import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 1
-#: Words whose ids a task keeps; the store is emptied when it holds more.
-KNOWN_WORDS = 500_000
+#: Words whose ids a task keeps; beyond that only the ones met first stay, which are the frequent ones.
+KNOWN_WORDS = 400_000
+KEPT_WORDS = 100_000
 _GROUP = 64
 _MARK = "\x01"
+_PUNCTUATION = ".,;:!?"
+_SIGMA = "\u03a3"
 
 
 class WordEncoder:
@@ -26,13 +31,46 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._mark = self._ids([_MARK])[0]
+        self._tails = {t: i.tobytes() for t, i in zip(_PUNCTUATION, np.array(self._ids(list(_PUNCTUATION)), "<u4"), strict=True)}
+        self._tails[""] = b""
+        self.size = self._tokenizer.get_vocab_size()
+        self._ends_word = np.array([(self._tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(self.size)])
         self._known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode many words in one text, a mark between each two."""
+        """Encode new words; those that differ in case or a last punctuation mark only are encoded once."""
+        text = b"\n".join(words).decode()
+        if _SIGMA in text:  # its small letter depends on its place
+            self._learn_marked([w for w in words if _SIGMA.encode() in w])
+            words = [w for w in words if _SIGMA.encode() not in w]
+            text = b"\n".join(words).decode()
+        lower = text.lower().split("\n") if words else []
+        tails = [w[-1] if w[-1] in _PUNCTUATION else "" for w in lower]
+        heads = [w[:-1] if t else w for w, t in zip(lower, tails, strict=True)]
+        letters = [h.isalpha() for h in heads]
+        self._learn_marked([w for w, plain in zip(words, letters, strict=True) if not plain])
+        known, heads = self._known, [h.encode() for h in compress(heads, letters)]
+        self._learn_letters(list(set(heads) - known.keys()))
+        ends = [self._tails[t] for t in compress(tails, letters)]
+        known.update(zip(compress(words, letters), map(add, map(known.__getitem__, heads), ends), strict=True))
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Encode many words of letters in one text; each ends with the only id that ends a word."""
+        groups = [words[i: i + _GROUP] for i in range(0, len(words), _GROUP)]
+        for group, ids in zip(groups, self._ids([b" ".join(g).decode() for g in groups]), strict=True):
+            found = np.array(ids, "<u4")
+            ends = (4 * np.flatnonzero(self._ends_word[found]) + 4).tolist()
+            if len(ends) != len(group):
+                self._learn_marked(group)
+                continue
+            raw = found.tobytes()
+            self._known.update({w: raw[a:b] for w, a, b in zip(group, [0, *ends[:-1]], ends, strict=True)})
+
+    def _learn_marked(self, words: list[bytes]) -> None:
+        """Encode any words in one text, with a mark between each two."""
         marked = [w for w in words if _MARK.encode() in w]
         for word, ids in zip(marked, self._ids([w.decode() for w in marked]), strict=True):
             self._known[word] = np.array(ids, "<u4").tobytes()
@@ -49,7 +87,7 @@ class WordEncoder:
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each UTF-8 text as little-endian unsigned 32-bit integers; NULL reads as empty."""
         if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
+            self._known = dict(islice(self._known.items(), KEPT_WORDS))
         out, at = [], 0
         while at < len(texts):  # a few hundred texts at a time, so that few words are held twice
             words = [(t or b"").split() for t in texts[at: at + 256]]
