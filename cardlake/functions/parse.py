@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Event time text: date, a space or 'T', time of day to the second.
-EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Whole number token, as found in product id lists.
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 # Card expiry: month/day/two-digit year, each field one or two digits.
-EXPIRY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+EXPIRY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 # Birth date: English three-letter month, day, comma, space, four-digit year.
-MONTH_NAME_DATE = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{1,2}), ([0-9]{4})$"
+MONTH_NAME_DATE = r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) ([0-9]{1,2}), ([0-9]{4})\z"
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 

@@ -7,21 +7,6 @@ from pyspark.sql import functions as F
 
 from cardlake.session import materialize
 
-# Largest key set shipped whole to every task (rows of one key column).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``keys`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The size is checked by counting the set (one small job), so a broadcast
-    never depends on an estimate; a larger set is left to a shuffle join,
-    where adaptive execution splits skewed partitions.
-    """
-    if keys.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(keys)
-    return keys
-
 
 def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Distinct non-null ``child.key`` values with no ``parent.parent_key``.
@@ -37,10 +22,9 @@ def orphan_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str)
 def flag_orphans(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """``df`` plus a boolean ``flag``: true where the non-null key has no parent.
 
-    The orphan key set is computed once and written to the shared folder,
-    then counted; the wide table is joined with it, broadcast when the count
-    allows, so the common case moves no wide rows at all.
+    The orphan key set is computed once and written to the shared folder, so
+    Spark knows its size: a small one is broadcast and moves no wide rows.
     """
     orphans = materialize(orphan_keys(df, key, parent, parent_key).withColumn(flag, F.lit(True)), "orphan_keys")
-    joined = df.join(broadcast_if_small(orphans), key, "left")
+    joined = df.join(orphans, key, "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

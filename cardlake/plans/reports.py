@@ -49,7 +49,7 @@ def _with_company(per_company: DataFrame, companies: DataFrame) -> DataFrame:
 
 # --- approximate summaries ------------------------------------------------------
 
-def approx_cardholders_by_country(facts: DataFrame, companies: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_cardholders_by_country(facts: DataFrame, companies: DataFrame, lg_k: int = 15) -> DataFrame:
     """Distinct cardholders per company country from mergeable HLL sketches.
 
     Sketches are built per business_id (map-side, so the dominant merchant

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.parse import event_time, expiry_date, month_name_date, plain_decimal
-from cardlake.operators.joins import broadcast_if_small, flag_orphans
+from cardlake.operators.joins import flag_orphans
 from cardlake.session import materialize
 
 # Reject reasons, in the order they are checked.
@@ -50,8 +50,8 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
 
 
 def typed_users(rows: DataFrame) -> DataFrame:
-    birth = F.coalesce(month_name_date("birth_date"), expiry_date("birth_date"))
-    return rows.withColumn("birth_date", birth)
+    """Birth dates are read as month name, day and year only: a two-digit year could be of either century."""
+    return rows.withColumn("birth_date", month_name_date("birth_date"))
 
 
 def typed_cards(raw: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def batch_violations(batch: DataFrame, target: DataFrame, parents: dict[str, Dat
     repeated = batch.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
     existing = batch.select("id").distinct().join(target.select("id"), "id", "left_semi")
     clashes = materialize(repeated.unionByName(existing).distinct().withColumn("_clash", F.lit(True)), "batch_clashes")
-    flagged = batch.join(broadcast_if_small(clashes), "id", "left")
+    flagged = batch.join(clashes, "id", "left")
     bad = F.col("id").isNull() | F.col("_clash").isNotNull()
     for fk, parent in parents.items():
         flag = f"_orphan_{fk}"
