@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type that holds any delivered amount exactly (two places).
-MONEY = "decimal(20,2)"
+# Amounts of up to 32 digits before the point, exact to six places.
+MONEY = "decimal(38,6)"
+MICROS = 1_000_000
 WHOLE = "decimal(38,0)"
 
 
@@ -21,7 +22,7 @@ def _col(c) -> Column:
 
 
 def as_money(amount) -> Column:
-    """A double amount as an exact two-place decimal."""
+    """A double amount as an exact decimal."""
     return _col(amount).cast(MONEY)
 
 
@@ -30,9 +31,14 @@ def money_sum(amount) -> Column:
     return F.sum(as_money(amount))
 
 
-def cents_sum(amount) -> Column:
-    """Aggregate: exact sum of the amounts in whole cents."""
-    return F.sum((as_money(amount) * 100).cast(WHOLE))
+def as_micros(amount) -> Column:
+    """The amount as a whole number of millionths."""
+    return (as_money(amount) * MICROS).cast(WHOLE)
+
+
+def micros_sum(amount) -> Column:
+    """Aggregate: exact sum of the amounts in millionths."""
+    return F.sum(as_micros(amount))
 
 
 def rounded(value, places: int = 2) -> Column:
@@ -56,6 +62,11 @@ def half_up_ratio(numerator, denominator, places: int = 0) -> Column:
     return F.when(d != 0, (signed / F.lit(10 ** places)).cast("double"))
 
 
+def mean_of_micros(micros, count, places: int = 2) -> Column:
+    """Mean amount of a sum in millionths, rounded half away from zero."""
+    return half_up_ratio(micros, _col(count) * MICROS, places)
+
+
 def money_mean(amount, places: int = 2) -> Column:
     """Aggregate: mean amount rounded half away from zero, exactly."""
-    return half_up_ratio(cents_sum(amount), F.count(_col(amount)) * 100, places)
+    return mean_of_micros(micros_sum(amount), F.count(_col(amount)), places)

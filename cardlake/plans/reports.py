@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.money import as_money, cents_sum, half_up_ratio, money_mean, money_sum, rounded
+from cardlake.functions.money import as_micros, half_up_ratio, mean_of_micros, micros_sum, money_mean, money_sum, rounded
 from cardlake.plans.silver import CLEAN_FACTS_CTE
 
 # Dates used by the two band reports.
@@ -38,9 +38,9 @@ def sale_date(ts: str = "timestamp"):
 
 
 def _company_totals(facts: DataFrame, *extra_keys) -> DataFrame:
-    """Per business_id (and extra keys): cents sum and count, pre-joined nothing."""
+    """Per business_id (and extra keys): sum in millionths and count."""
     return (facts.groupBy("business_id", *extra_keys)
-            .agg(cents_sum("amount").alias("cents"), F.count("amount").alias("n")))
+            .agg(micros_sum("amount").alias("micros"), F.count("amount").alias("n")))
 
 
 def _with_company(per_company: DataFrame, companies: DataFrame) -> DataFrame:
@@ -113,14 +113,14 @@ def top_company_by_avg_sale(facts: DataFrame, companies: DataFrame, k: int = 1)
     per_company = _company_totals(approved(facts))
     return (_with_company(per_company, companies)
             .select(F.col("business_id").alias("company_id"), "company_name",
-                    half_up_ratio(F.col("cents"), F.col("n") * 100, 2).alias("avg_sale"))
+                    mean_of_micros("micros", "n").alias("avg_sale"))
             .orderBy(F.col("avg_sale").desc(), F.col("company_id").asc())
             .limit(k))
 
 
 def _global_mean(facts: DataFrame):
-    """Scalar subquery: (cents, n) over all approved facts."""
-    g = approved(facts).agg(F.struct(cents_sum("amount").alias("cents"),
+    """Scalar subquery: (micros, n) over all approved facts."""
+    g = approved(facts).agg(F.struct(micros_sum("amount").alias("micros"),
                                      F.count("amount").alias("n")).alias("g"))
     return g.scalar()
 
@@ -128,16 +128,16 @@ def _global_mean(facts: DataFrame):
 def companies_above_avg_mean(facts: DataFrame, companies: DataFrame) -> DataFrame:
     g = _global_mean(facts)
     per_company = _company_totals(approved(facts))
-    # cents/n > G/N  <=>  cents*N > G*n  (exact, counts are positive)
-    above = per_company.where(F.col("cents") * g["n"] > g["cents"] * F.col("n"))
+    # micros/n > G/N  <=>  micros*N > G*n  (exact, counts are positive)
+    above = per_company.where(F.col("micros") * g["n"] > g["micros"] * F.col("n"))
     return companies.join(above.select(F.col("business_id").alias("company_id")), "company_id", "left_semi") \
         .select("company_id", "company_name")
 
 
 def companies_above_avg_any(facts: DataFrame, companies: DataFrame) -> DataFrame:
     g = _global_mean(facts)
-    cents = (as_money("amount") * 100).cast("decimal(38,0)")
-    big = approved(facts).where(cents * g["n"] > g["cents"]) \
+    micros = as_micros("amount")
+    big = approved(facts).where(micros * g["n"] > g["micros"]) \
         .select(F.col("business_id").alias("company_id")).distinct()
     return companies.join(big, "company_id", "left_semi").select("company_id", "company_name")
 
@@ -161,7 +161,7 @@ def marketing_view(facts: DataFrame, companies: DataFrame) -> DataFrame:
     per_company = _company_totals(approved(facts))
     return (_with_company(per_company, companies)
             .select(F.col("business_id").alias("company_id"), "company_name", "phone", "country",
-                    half_up_ratio(F.col("cents"), F.col("n") * 100, 2).alias("avg_purchase"))
+                    mean_of_micros("micros", "n").alias("avg_purchase"))
             .orderBy(F.col("avg_purchase").desc(), F.col("company_id").asc()))
 
 
@@ -169,8 +169,8 @@ def marketing_kpis(facts: DataFrame, companies: DataFrame, threshold: int = 260)
     per_company = _company_totals(facts)
     grouped = (_with_company(per_company, companies)
                .groupBy("company_name", "phone", "country")
-               .agg(F.sum("cents").alias("cents"), F.sum("n").alias("n")))
-    avg = half_up_ratio(F.col("cents"), F.col("n") * 100, 2)
+               .agg(F.sum("micros").alias("micros"), F.sum("n").alias("n")))
+    avg = mean_of_micros("micros", "n")
     return (grouped.select("company_name", "phone", "country", avg.alias("avg_purchase_amount"))
             .withColumn("client_tier", F.when(F.col("avg_purchase_amount") > threshold, "Premium")
                         .otherwise("Standard"))
@@ -275,12 +275,12 @@ def avg_amount_by_iban(facts: DataFrame, cards: DataFrame, companies: DataFrame,
         .select(F.col("company_id").alias("business_id"), "company_name")
     per_card = (facts.join(named.select("business_id"), "business_id", "left_semi")
                 .groupBy("business_id", "card_id")
-                .agg(cents_sum("amount").alias("cents"), F.count("amount").alias("n")))
+                .agg(micros_sum("amount").alias("micros"), F.count("amount").alias("n")))
     with_iban = (per_card.join(cards.select("card_id", "iban"), "card_id")
                  .join(named, "business_id"))
     return (with_iban.groupBy("company_name", "iban")
-            .agg(F.sum("cents").alias("cents"), F.sum("n").alias("n"))
-            .select("company_name", "iban", half_up_ratio(F.col("cents"), F.col("n") * 100, 2)
+            .agg(F.sum("micros").alias("micros"), F.sum("n").alias("n"))
+            .select("company_name", "iban", mean_of_micros("micros", "n")
                     .alias("avg_amount")))
 
 
@@ -464,14 +464,11 @@ def company_monthly_growth(facts: DataFrame, companies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), money_sum("amount").alias("total"))
     w = Window.partitionBy("business_id").orderBy("month")
     with_prev = per_month.withColumn("prev", F.lag("total").over(w))
-    def cents(c: str):
-        return (F.col(c) * 100).cast("decimal(38,0)")
-
     return (_with_company(with_prev, companies)
             .select(F.col("business_id").alias("company_id"), "company_name", "month", "transactions",
                     rounded(F.col("total"), 2).alias("sales"),
                     rounded(F.col("prev"), 2).alias("previous_sales"),
-                    half_up_ratio((cents("total") - cents("prev")) * 100, cents("prev"), 2).alias("pct_change")))
+                    half_up_ratio((as_micros("total") - as_micros("prev")) * 100, as_micros("prev"), 2).alias("pct_change")))
 
 
 COMPANY_MONTHLY_GROWTH_SQL = f"""{_W},

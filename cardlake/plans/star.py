@@ -45,7 +45,7 @@ class LoadResult:
 def typed_transactions(raw: DataFrame) -> DataFrame:
     return raw.select(
         "id", "card_id", "business_id", event_time("timestamp").alias("timestamp"),
-        plain_decimal("amount", "decimal(10,2)").alias("amount"), "declined", "product_ids", "user_id",
+        plain_decimal("amount").alias("amount"), "declined", "product_ids", "user_id",
         plain_decimal("lat").alias("lat"), plain_decimal("longitude").alias("longitude"))
 
 

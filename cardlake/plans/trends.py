@@ -17,21 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.money import as_money, half_up_ratio, rounded
+from cardlake.functions.money import as_micros, as_money, half_up_ratio, mean_of_micros, micros_sum, rounded
 from cardlake.plans.silver import CLEAN_FACTS_CTE
 from cardlake.session import materialize
 
 
-def _cents(col: str):
-    return (F.col(col).cast("decimal(30,2)") * 100).cast("decimal(38,0)")
-
-
 def day_over_day_sales(daily: DataFrame) -> DataFrame:
     """Each day beside the previous recorded day and the percent change."""
     w = Window.orderBy("sale_date")
     prev = F.lag("total_sold").over(w)
     d = daily.select("sale_date", "total_sold", prev.alias("prev"))
-    pct = half_up_ratio((_cents("total_sold") - _cents("prev")) * 100, _cents("prev"), 2)
+    pct = half_up_ratio((as_micros("total_sold") - as_micros("prev")) * 100, as_micros("prev"), 2)
     return d.select("sale_date", rounded(F.col("total_sold"), 2).alias("sales_today"),
                     rounded(F.col("prev"), 2).alias("sales_previous"),
                     pct.alias("pct_change"))
@@ -68,13 +64,13 @@ def third_purchase(facts: DataFrame, users: DataFrame, n: int = 3) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("k"),
                      F.max(F.when(F.col("rn") == n, F.to_date("timestamp"))).alias("purchase_date"),
                      F.max(F.when(F.col("rn") == n, F.col("amount"))).alias("amount"),
-                     F.sum((as_money("amount") * 100).cast("decimal(38,0)")).alias("cents"))
+                     micros_sum("amount").alias("micros"))
                 .where(F.col("k") == n))
     return (per_user.join(users, "user_id")
             .select("user_id", "origin",
                     F.concat(F.col("name"), F.lit(" "), F.col("surname")).alias("full_name"),
                     "email", "purchase_date", "amount",
-                    half_up_ratio(F.col("cents"), F.col("k") * 100, 2).alias("avg_first_three")))
+                    mean_of_micros("micros", "k").alias("avg_first_three")))
 
 
 def purchase_moving_avg(facts: DataFrame) -> DataFrame:
@@ -108,7 +104,7 @@ def purchase_moving_avg(facts: DataFrame) -> DataFrame:
     prev2 = (F.when(F.col("rn") == 1, F.col("p2")).when(F.col("rn") == 2, F.col("p1"))
              .otherwise(F.col("lag2")))
     values = [as_money(F.col("amount")), as_money(prev1), as_money(prev2)]
-    total = sum((F.coalesce(v, F.lit(0).cast("decimal(20,2)")) for v in values), F.lit(0).cast("decimal(20,2)"))
+    total = sum((F.coalesce(v, as_money(F.lit(0))) for v in values), as_money(F.lit(0)))
     count = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in values), F.lit(0))
     # exact decimal sum, then one double division: the same value any engine
     # computing sum-as-double / count produces

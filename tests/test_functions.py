@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cardlake.functions.money import money_mean
+from cardlake.functions.money import money_mean, money_sum
 from cardlake.functions.parse import digits_only, expiry_date, plain_decimal
 from cardlake.functions.tokens import product_tokens
 
@@ -22,6 +22,15 @@ def test_mean_just_above_a_threshold_rounds_to_it(spark):
     assert df.agg(money_mean("amount").alias("m")).collect()[0].m == 260.0
 
 
+def test_sums_and_means_keep_every_decimal_and_very_large_amounts(spark):
+    df = spark.createDataFrame([(1.005,), (1.005,), (1.004,), (None,)], "amount double")
+    got = df.agg(money_sum("amount").alias("s"), money_mean("amount", 3).alias("m")).first()
+    assert (float(got.s), got.m) == (3.014, 1.005)
+    large = spark.createDataFrame([(1e24,), (3e24,)], "amount double")
+    got = large.agg(money_sum("amount").alias("s"), money_mean("amount").alias("m")).first()
+    assert (float(got.s), got.m) == (4e24, 2e24)
+
+
 def test_two_digit_years_and_impossible_expiry_dates(spark):
     df = spark.createDataFrame([("01/02/69",), ("01/02/70",), ("1/2/25",), ("13/45/27",), (None,), ("2025-01-02",)],
                                "t string")
