@@ -24,24 +24,29 @@ def _star(links: DataFrame) -> DataFrame:
     return links.join(smallest, "a")
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every ``a`` has one link, and that to a node with no link below it."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("down")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("down")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.down").alias("down"), F.min("end.down").alias("root"))
+    return nodes.where("down > 1 or (down = 1 and root = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns ``a``, ``b``) that has a link to another.
 
-    A component is named by its smallest node.  Runs until no link changes;
-    loops and repeated links are allowed, NULL ends are ignored.
+    A component is named by its smallest node.  Runs until every node links to
+    its component's smallest one alone; loops and repeated links are allowed,
+    NULL ends are ignored.
     """
-    current = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    current = materialize(current, "components")
-    state = None
-    while True:
-        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        above = (_star(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
-        hooked = _star(above)
-        below = (hooked.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(hooked.select("a", F.col("m").alias("b"))).distinct())
-        current = materialize(below, "components")
-        last, state = state, current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == last:
-            break
-    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    current = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
+                          "components")
+    while not _settled(current):
+        both = current.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                              .alias("link")).select("link.*")
+        above = _star(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        hooked = _star(above).select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
+                                                       F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("link"))
+        current = materialize(hooked.select("link.*").where("a <> b").distinct(), "components")
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots).distinct()
