@@ -169,11 +169,9 @@ def rebuild_flat_sales(spark: SparkSession, store: TableStore, facts: DataFrame,
 
 
 def flat_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scheduled rebuild of the taxed flat table, run twice to show it is idempotent."""
+    """Scheduled rebuild of the taxed flat table."""
     i = Inputs(spark, source_dir)
-    store = _store(spark, "gold")
-    rebuild_flat_sales(spark, store, i.facts, i.products)
-    return rebuild_flat_sales(spark, store, i.facts, i.products)
+    return rebuild_flat_sales(spark, _store(spark, "gold"), i.facts, i.products)
 
 
 def card_decline_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
