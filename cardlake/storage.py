@@ -132,8 +132,10 @@ class TableStore:
 
         The catalog entry is an external table pointing at the version
         folder; publishing again after a replacement moves it to the new
-        version.  Nothing is dropped or deleted.  Day partitions of a
-        partitioned table are registered from its folders.
+        version.  If the columns have changed, the entry is declared anew; the
+        files of an external table stay.  A table that the catalog itself
+        manages is never replaced.  Day partitions of a partitioned table are
+        registered from its folders.
         """
         path = self.current(name)
         if path is None:
@@ -141,8 +143,13 @@ class TableStore:
         qualified = f"{database}.{table or name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         partitions = [c for c in self._children(path) if "=" in c]
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                            for f in self.spark.read.parquet(path).schema.fields)
+        fields = [(f.name, f.dataType.simpleString()) for f in self.spark.read.parquet(path).schema.fields]
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in fields)
+        if self.spark.catalog.tableExists(qualified):
+            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise ValueError(f"{qualified} is a table of its own, not a published one")
+            if [(c.name, c.dataType) for c in self.spark.catalog.listColumns(qualified)] != fields:
+                self.spark.sql(f"DROP TABLE {qualified}")
         partition_clause = ""
         if partitions:
             partition_clause = f" PARTITIONED BY ({partitions[0].split('=')[0]})"

@@ -158,3 +158,25 @@ def test_publish_moves_the_catalog_table_to_the_newest_version(spark):
     store.publish("numbers", "scratch_publish")
     assert spark.table(name).count() == 5
     assert len(store.versions("numbers")) == 2
+
+
+def test_publish_shows_the_newest_columns_and_keeps_older_files(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="publish-"))
+    store.replace(spark.range(3).selectExpr("id AS v", "id AS dropped"), "columns")
+    name = store.publish("columns", "scratch_publish")
+    old = store.current("columns")
+    store.replace(spark.range(5).selectExpr("id AS v", "'x' AS added"), "columns")
+    store.publish("columns", "scratch_publish")
+    assert spark.table(name).columns == ["v", "added"]
+    assert spark.table(name).where("added = 'x'").count() == 5
+    assert spark.read.parquet(old).count() == 3
+
+
+def test_publish_leaves_a_managed_table_alone(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="publish-"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS scratch_publish")
+    spark.range(2).write.saveAsTable("scratch_publish.managed")
+    store.replace(spark.range(5), "managed")
+    with pytest.raises(ValueError):
+        store.publish("managed", "scratch_publish")
+    assert spark.table("scratch_publish.managed").count() == 2
