@@ -16,6 +16,7 @@ from cardlake.operators.integrity import column_rule_violations, key_violations,
 from cardlake.operators.joins import flag_orphans
 from cardlake.plans.silver import users_combined
 from cardlake.schemas import COLUMN_RULES, PRIMARY_KEYS, RAW
+from cardlake.session import materialize
 
 TRANSACTION_COLUMNS = RAW["transactions"].fieldNames()
 
@@ -69,15 +70,15 @@ def transactions_quarantine(feeds) -> tuple[DataFrame, DataFrame]:
               .when(F.col("_no_card"), "unknown_card")
               .when(F.col("_no_company"), "unknown_company")
               .when(F.col("_no_user"), "unknown_user"))
-    checked = flagged.select(*TRANSACTION_COLUMNS, reason.alias("reason"))
-    bad = checked.where(F.col("reason").isNotNull())
-    good = (checked.where(F.col("reason").isNull()).drop("reason")
-            .groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")))
-    accepted = good.drop("_copies")
-    surplus = (good.where(F.col("_copies") > 1)
-               .withColumn("_i", F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int"))))
-               .select(*TRANSACTION_COLUMNS, F.lit("duplicate").alias("reason")))
-    return accepted, bad.unionByName(surplus)
+    # Stored once, as both tables are made from it.
+    judged = materialize(flagged.select(*TRANSACTION_COLUMNS, reason.alias("reason"))
+                         .groupBy(*TRANSACTION_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("_copies")), "judged-transactions")
+    accepted = judged.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
+    rejected = F.col("_copies") - F.when(F.col("reason").isNull(), 1).otherwise(0)
+    quarantined = (judged.withColumn("_rejected", rejected.cast("int")).where("_rejected > 0")
+                   .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_rejected"))))
+                   .select(*TRANSACTION_COLUMNS, F.coalesce("reason", F.lit("duplicate")).alias("reason")))
+    return accepted, quarantined
 
 
 def duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
