@@ -139,6 +139,16 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert len(cut[1].split()) < 31 + 35
 
 
+def test_passages_of_text_that_repeats_itself_are_found(spark):
+    line = prose(80, 6)
+    texts = [f"{prose(81, 30)} {' '.join([line] * 40)} {prose(82, 30)}", f"{prose(83, 30)} {' '.join([line] * 40)} {prose(84, 30)}",
+             "la " * 80, f"{prose(85, 9)} {'la ' * 200}{prose(86, 9)}"]
+    rows = repeats.repeated_passages(corpus(spark, texts)).collect()
+    assert [(r.n_words, r.first_doc_id) for r in rows if r.doc_id == 1] == [(240, 0)]
+    held = {w for r in rows if r.doc_id == 3 for w in range(r.start, r.start + r["size"])}
+    assert held >= {m.start() for m in re.finditer(r"\bla\b", texts[3])} and {r.doc_id for r in rows} == {1, 3}
+
+
 def test_ids_equal_the_tokenizer(tokenizer):
     encoder = tokens.encoder(tokenizer)
     texts = [*ODD, "ΟΔΟΣ Σ. İstanbul a.b ... ① 12a", prose(50, 300).title()]
