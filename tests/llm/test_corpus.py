@@ -149,6 +149,15 @@ def test_passages_of_text_that_repeats_itself_are_found(spark):
     assert held >= {m.start() for m in re.finditer(r"\bla\b", texts[3])} and {r.doc_id for r in rows} == {1, 3}
 
 
+def test_passages_are_judged_by_their_true_length(spark):
+    texts = []
+    for i in range(60):
+        shared = prose(100 + i, 49 + i % 4)
+        texts += [f"{prose(200 + i, 20)} {shared} {prose(300 + i, 20)}", f"{prose(400 + i, 9)} {shared} {prose(500 + i, 30)}"]
+    got = {(r.doc_id, r.first_doc_id, r.n_words) for r in repeats.repeated_passages(corpus(spark, texts)).collect()}
+    assert got == {(2 * i + 1, 2 * i, 49 + i % 4) for i in range(60) if i % 4}
+
+
 def test_ids_equal_the_tokenizer(tokenizer):
     encoder = tokens.encoder(tokenizer)
     texts = [*ODD, "ΟΔΟΣ Σ. İstanbul a.b ... ① 12a", prose(50, 300).title()]
