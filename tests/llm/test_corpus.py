@@ -158,6 +158,17 @@ def test_passages_are_judged_by_their_true_length(spark):
     assert got == {(2 * i + 1, 2 * i, 49 + i % 4) for i in range(60) if i % 4}
 
 
+def test_first_document_holds_the_whole_passage(spark):
+    a, b, c = (prose(i, 60) for i in (90, 91, 92))
+    few = random.Random(5)
+    texts = [f"{a} {b}", f"{b} {c}", f"{a} {b} {c}", *(" ".join(few.choices(["la", "lo"], [9, 1], k=400)) for _ in range(12)), "la " * 300]
+    rows = repeats.repeated_passages(corpus(spark, texts), 20).collect()
+    assert {r.first_doc_id for r in rows if r.doc_id == 2} == {0, 1}
+    for r in rows:
+        passage = texts[r.doc_id].encode()[r.start: r.start + r["size"]].decode().split()
+        assert len(passage) == r.n_words >= 20 and f" {' '.join(passage)} " in f" {' '.join(texts[r.first_doc_id].split())} "
+
+
 def test_ids_equal_the_tokenizer(tokenizer):
     encoder = tokens.encoder(tokenizer)
     texts = [*ODD, "ΟΔΟΣ Σ. İstanbul a.b ... ① 12a", prose(50, 300).title()]
