@@ -18,7 +18,7 @@ from cardlake.llm.words import PLAIN_WORDS, spans, text_bytes, text_slices
 
 #: Share of an item's words that may differ.
 ERROR_SHARE = 0.2
-#: Items with fewer words are too common to tell a leak from chance, and match nothing.
+#: Items with fewer words are found word for word only, and may be in a text by chance.
 SHORTEST_ITEM = 8
 #: Items that one pass over the documents looks for.
 BLOCK_ITEMS = 20_000
@@ -55,9 +55,9 @@ class _Pieces:
         by_length: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for n, (item, _) in enumerate(items):
             words = found.hashes[found.first[n]: found.first[n + 1]]
-            if len(words) < SHORTEST_ITEM:
+            if not len(words):
                 continue
-            budget = int(len(words) * ERROR_SHARE)
+            budget = int(len(words) * ERROR_SHARE) if len(words) >= SHORTEST_ITEM else 0
             self.items[n] = (item, words.tolist(), budget)
             cuts = np.linspace(0, len(words), budget + 2).astype(int)
             for start, end in zip(cuts[:-1], cuts[1:], strict=True):
@@ -100,7 +100,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are runs of letters and digits, compared without case.  Items are held
     in memory BLOCK_ITEMS at a time and each block is looked for in all documents,
-    so a benchmark of any size is whole.  NULL and empty texts hold nothing;
+    so a benchmark of any size is whole.  ``item_words`` lets callers decide whether
+    a short item counts as a leak.  NULL and empty texts hold nothing;
     repeated rows of either table give repeated results.
     """
     blocks = -(-benchmark.count() // BLOCK_ITEMS) or 1

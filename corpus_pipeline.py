@@ -35,8 +35,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.leaks(docs, table(spark, sf_dir, "benchmark"))
+    """Documents that hold no benchmark item, apart from items so short that chance explains them."""
+    leaks = decontamination.leaks(docs, table(spark, sf_dir, "benchmark")).where(F.col("item_words") >= decontamination.SHORTEST_ITEM)
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -97,10 +97,18 @@ def test_leaks_with_edits(spark):
     texts = [prose(6, 80), f"{prose(7, 40)} {item.upper()}! {prose(8, 9)}", f"{prose(9, 3)} {edited}", " ".join(words[:15]), *ODD]
     benchmark = spark.createDataFrame([(1, item), (2, prose(10, 30)), (3, None), (4, "la")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.distance for r in decontamination.leaks(corpus(spark, texts), benchmark).collect()}
-    assert got == {(1, 1): 0, (2, 1): 2}
+    short = {(i, 4): 0 for i, t in enumerate(texts) if re.search(r"\bla\b", t or "")}
+    assert short and got == {(1, 1): 0, (2, 1): 2} | short
     assert decontamination.leaks(corpus(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    item = prose(11, 7)
+    texts = [f"{prose(12, 20)} {item}, {prose(13, 20)}", f"{prose(12, 20)} {item.rsplit(' ', 1)[0]} changed"]
+    found = decontamination.leaks(corpus(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(0, 1, 0, 7)]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = [prose(i, 120).split() for i in range(20, 24)]
     texts = [" ".join(b) for b in base]
