@@ -14,11 +14,15 @@ from cardlake.llm import decontamination, language, near_duplicates, packing, re
 from cardlake.llm.queries import fold, table, tokenizer
 from cardlake.session import materialize
 
+#: Score below which a text is in no language with a profile.  Of 3,358 documents held out of learning, garbled
+#: ones included, none with a letter scored less than 0.39; a script that no profile knows scores about 0.
+LEAST_LANGUAGE_SCORE = 0.3
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language with a profile; ``lang`` becomes the predicted one."""
     profiles = language.learn_profiles(docs.where(fold(3) != 1))
-    found = language.identify(docs, profiles).where(F.col("lang_pred") != language.UNDETERMINED)
+    found = language.identify(docs, profiles).where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardlake.llm import (decontamination, language, language_model, near_duplicates, packing, quality, repeats, store, token_counts,
                           token_files, tokens, web_archive)
 from cardlake.llm.ngram_trie import LOG_STEPS, EliasFano, Trie, probability
@@ -78,6 +79,14 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(documents, {}).collect()} == {"und"}
 
 
+def test_texts_in_an_unknown_script_are_not_kept(spark):
+    english = ["the quick dog runs over the street and then sleeps", "we have to go back home early this evening"] * 9
+    texts = [*english, "собака быстро бежит по улице", "собака быстро бежит по улице to"]
+    documents = corpus(spark, texts).withColumn("lang", F.when(F.col("doc_id") < len(english), "en"))
+    kept = corpus_pipeline.keep_known_languages(spark, documents, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(len(english)))
+
+
 def test_edit_distance_equals_the_table():
     pick = random.Random(3)
     for _ in range(300):
