@@ -142,6 +142,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.group_id for r in got} == dict(enumerate(group))
 
 
+def test_a_line_repeated_in_one_of_two_texts_leaves_them_near_duplicates(spark):
+    texts = []
+    for i in range(12):
+        line, rest = prose(600 + i, 10), prose(700 + i, 104)
+        texts += [f"{line} {line} {rest}", f"{line} " * 1000 + rest]
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(corpus(spark, texts)).collect()}
+    assert sum(got[i + 1] == i for i in range(0, 24, 2)) >= 11
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     shared = prose(40, 70)
     texts = [f"{prose(41, 50)} {shared} {prose(42, 50)}", f"{prose(43, 31)} {shared}", prose(44, 150), *ODD[:6]]
