@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import (decontamination, language, language_model, near_duplicates, packing, quality, repeats, store, token_counts,
-                          token_files, tokens, web_archive)
+from cardlake.llm import (decontamination, language, language_model, near_duplicates, nearest, packing, quality, repeats, store,
+                          token_counts, token_files, tokens, web_archive)
 from cardlake.session import materialize
 
 TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +96,9 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of documents that an earlier document already has."""
     return repeats.repeated_passages(table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = table(spark, source_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
