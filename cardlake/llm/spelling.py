@@ -28,7 +28,7 @@ LEAST_COUNT = 2
 #: How many times as often as a word its form occurs.
 FORM_RATIO = 10
 #: Words that a block holds, about.
-BLOCK_WORDS = 100_000
+BLOCK_WORDS = 50_000
 #: Words looked up at a time.
 LOOKUP_WORDS = 10_000
 #: Different words that a task counts before it passes them on.
