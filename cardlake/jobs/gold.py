@@ -1,7 +1,7 @@
 """Silver, gold and trend jobs over one feed folder.
 
-Jobs that store a table write it under a fresh folder of the session's
-warehouse (see ``session.run_folder``) and return the table read back.
+Jobs that store a table replace it at a lasting place below ``root`` (see
+``session.lasting_folder``) and return the table read back.
 """
 
 from __future__ import annotations
@@ -13,46 +13,46 @@ from pyspark.sql import functions as F
 
 from cardlake.jobs.reports import Inputs
 from cardlake.plans import gold, trends
-from cardlake.session import run_folder
+from cardlake.session import lasting_folder
 from cardlake.storage import TableStore
 
 
-def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, purpose))
+def _store(spark: SparkSession, purpose: str, source_dir: str, root: str | None) -> TableStore:
+    return TableStore(spark, lasting_folder(spark, purpose, source_dir, root))
 
 
 # --- silver ------------------------------------------------------------------------
 
-def products_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+def products_clean(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return _store(spark, "silver").replace(i.products, "products_clean")
+    return _store(spark, "silver", source_dir, root).replace(i.products, "products_clean")
 
 
-def transactions_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_clean(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return _store(spark, "silver").replace(i.clean, "transactions_clean")
+    return _store(spark, "silver", source_dir, root).replace(i.clean, "transactions_clean")
 
 
-def users_combined(spark: SparkSession, source_dir: str) -> DataFrame:
+def users_combined(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return _store(spark, "silver").replace(i.users, "users_combined")
+    return _store(spark, "silver", source_dir, root).replace(i.users, "users_combined")
 
 
-def companies_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+def companies_clean(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return _store(spark, "silver").replace(i.companies, "companies_clean")
+    return _store(spark, "silver", source_dir, root).replace(i.companies, "companies_clean")
 
 
-def credit_cards_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+def credit_cards_clean(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return _store(spark, "silver").replace(i.cards, "credit_cards_clean")
+    return _store(spark, "silver", source_dir, root).replace(i.cards, "credit_cards_clean")
 
 
 # --- gold ----------------------------------------------------------------------------
 
-def transactions_recent(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_recent(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return _store(spark, "gold").replace(gold.transactions_recent(i.clean), "transactions_recent")
+    return _store(spark, "gold", source_dir, root).replace(gold.transactions_recent(i.clean), "transactions_recent")
 
 
 def build_fact_table(store: TableStore, recent: DataFrame) -> DataFrame:
@@ -61,9 +61,9 @@ def build_fact_table(store: TableStore, recent: DataFrame) -> DataFrame:
                          **gold.FACT_LAYOUT)
 
 
-def fact_transactions_optimized(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_transactions_optimized(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    store = _store(spark, "gold")
+    store = _store(spark, "gold", source_dir, root)
     recent = store.replace(gold.transactions_recent(i.clean), "transactions_recent")
     return build_fact_table(store, recent).drop("txn_date")
 
@@ -74,34 +74,34 @@ def trailing_window(fact: DataFrame, as_of: dt.datetime = gold.AS_OF, days: int
     return fact.where(F.col("txn_date") >= F.lit(start)).drop("txn_date")
 
 
-def trailing_window_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def trailing_window_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    store = _store(spark, "gold")
+    store = _store(spark, "gold", source_dir, root)
     recent = store.replace(gold.transactions_recent(i.clean), "transactions_recent")
     build_fact_table(store, recent)
     return trailing_window(store.read("fact_transactions_optimized"))
 
 
-def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    stored = _store(spark, "gold").replace(gold.daily_totals(i.facts), "daily_sales")
+    stored = _store(spark, "gold", source_dir, root).replace(gold.daily_totals(i.facts), "daily_sales")
     return gold.daily_sales_read(stored)
 
 
-def transactions_flat(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_flat(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return _store(spark, "gold").replace(gold.transactions_flat(i.facts, i.products), "transactions_flat")
+    return _store(spark, "gold", source_dir, root).replace(gold.transactions_flat(i.facts, i.products), "transactions_flat")
 
 
-def transactions_flat_taxed(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_flat_taxed(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
     taxed = gold.transactions_flat_taxed(gold.transactions_flat(i.facts, i.products), spark)
-    return _store(spark, "gold").replace(taxed, "transactions_flat_taxed")
+    return _store(spark, "gold", source_dir, root).replace(taxed, "transactions_flat_taxed")
 
 
-def product_sales_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_sales_ranking(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    stored = _store(spark, "gold").replace(gold.product_sales_ranking(i.facts, i.products),
+    stored = _store(spark, "gold", source_dir, root).replace(gold.product_sales_ranking(i.facts, i.products),
                                            "product_sales_ranking")
     return stored.orderBy(F.col("total_sold").desc(), F.col("product_id").asc())
 
@@ -128,9 +128,9 @@ def transaction_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.transaction_lookup(gold.transactions_flat(i.facts, i.products), smallest)
 
 
-def card_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_status(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
-    return _store(spark, "gold").replace(gold.card_status(i.facts), "card_status")
+    return _store(spark, "gold", source_dir, root).replace(gold.card_status(i.facts), "card_status")
 
 
 def active_card_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,10 +168,10 @@ def rebuild_flat_sales(spark: SparkSession, store: TableStore, facts: DataFrame,
     return store.replace(taxed, "transactions_flat_taxed")
 
 
-def flat_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def flat_sales_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Scheduled rebuild of the taxed flat table."""
     i = Inputs(spark, source_dir)
-    return rebuild_flat_sales(spark, _store(spark, "gold"), i.facts, i.products)
+    return rebuild_flat_sales(spark, _store(spark, "gold", source_dir, root), i.facts, i.products)
 
 
 def card_decline_streaks(spark: SparkSession, source_dir: str) -> DataFrame:

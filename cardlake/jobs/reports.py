@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import reports as R
-from cardlake.plans import silver
+from cardlake.plans import silver, views
 from cardlake.session import configure
 from cardlake.sources.feeds import Feeds
 
@@ -127,10 +127,8 @@ def company_volume_class(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def marketing_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Registers the temporary view ``marketing_view`` and returns it."""
-    i = Inputs(spark, source_dir)
-    R.marketing_view(i.facts, i.companies).createOrReplaceTempView("marketing_view")
-    return spark.table("marketing_view")
+    """Stores the view ``marketing_view`` over the feed folder in the catalog and returns it."""
+    return views.marketing_view_of_feeds(configure(spark), "marketing_view", source_dir)
 
 
 def marketing_kpis(spark: SparkSession, source_dir: str) -> DataFrame:

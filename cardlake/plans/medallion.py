@@ -5,6 +5,7 @@ its tables through the TableStore (new version, visible only once
 committed) and then records a completion marker.  A re-run skips every
 stage whose marker exists, so after a failure it resumes at the first
 unfinished stage and produces the same tables as an uninterrupted run.
+``build_delivery`` runs it for one delivery after the other at a lasting root.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.deliveries import Deliveries
 from cardlake.functions.money import half_up_ratio
-from cardlake.plans import gold, reports, silver
+from cardlake.plans import gold, reports, silver, views
 from cardlake.schemas import FEEDS
 from cardlake.sources.csv import DELIVERY_OPTIONS, read_csv_typed
 from cardlake.storage import TableStore
@@ -73,7 +75,7 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def export_csv(df: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """Write ``df`` as headed CSV (new version of ``name``) and read it back."""
+    """Replace the folder of ``name`` by ``df`` as headed CSV and read it back."""
     path = store.replace_csv(df, name, CSV_OPTIONS)
     return read_csv_export(df.sparkSession, path, df.schema)
 
@@ -151,21 +153,24 @@ def _stage_steps(spark: SparkSession, feeds, store: TableStore) -> dict[str, Cal
         "transactions_flat_taxed": lambda: store.replace(
             gold.transactions_flat_taxed(gold.transactions_flat(facts(), store.read("products_clean")), spark),
             "transactions_flat_taxed"),
-        "marketing_kpis_export": lambda: store.replace_csv(
-            store.read("marketing_kpis").orderBy("client_tier", F.col("avg_purchase_amount").desc(),
-                                                 F.col("company_name")),
-            "marketing_kpis_export", CSV_OPTIONS),
+        "marketing_kpis_export": lambda: export_kpis(store, store),
     }
     return steps
 
 
+def export_kpis(built, store: TableStore) -> str:
+    """Export the KPI rows that ``built`` holds; returns the folder's path."""
+    ordered = built.read("marketing_kpis").orderBy("client_tier", F.col("avg_purchase_amount").desc(), F.col("company_name"))
+    return store.replace_csv(ordered, "marketing_kpis_export", CSV_OPTIONS)
+
+
 def _marker(store: TableStore, stage: str) -> str:
     return f"{store.root}/_stages/{stage}.done"
 
 
 def stored_rows(spark: SparkSession, store: TableStore, stage: str) -> DataFrame:
     if stage == "marketing_kpis_export":
-        path = store.current("marketing_kpis_export")
+        path = store.location("marketing_kpis_export")
         table = spark.read.options(**CSV_OPTIONS).csv(path)
     else:
         table = store.read(stage)
@@ -186,16 +191,22 @@ LAYERS = {
 
 
 def publish_build(store: TableStore) -> list[str]:
-    """Register every stored table of a build in the bronze, silver and gold databases."""
-    return [store.publish(name, database, table) for name, (database, table) in LAYERS.items()
-            if store.exists(name)]
+    """Register every stored table of a build in the bronze, silver and gold databases.
+
+    The stored view ``gold.marketing_view`` reads the tables by name, so it needs no change later.
+    """
+    tables = [store.publish(name, database, table) for name, (database, table) in LAYERS.items() if store.exists(name)]
+    if not store.spark.catalog.tableExists("gold.marketing_view"):
+        views.marketing_view(store.spark, "gold.marketing_view", "silver.clean_facts", "silver.companies_clean")
+    return tables
 
 
-def medallion_build(spark: SparkSession, feeds, store: TableStore, fail_before: str | None = None) -> DataFrame:
+def medallion_build(spark: SparkSession, feeds, store: TableStore, fail_before: str | None = None,
+                    publish: bool = True) -> DataFrame:
     """Run every unfinished stage in order and report stored row counts.
 
-    Finished tables are registered as catalog tables (``bronze.*``,
-    ``silver.*``, ``gold.*``) pointing at their current versions.
+    With ``publish``, finished tables are registered as catalog tables
+    (``bronze.*``, ``silver.*``, ``gold.*``) pointing at their current versions.
     ``fail_before`` stops the run with StageFailed just before that stage
     (used to rehearse recovery).
     """
@@ -207,7 +218,8 @@ def medallion_build(spark: SparkSession, feeds, store: TableStore, fail_before:
             raise StageFailed(f"stopped before {stage}")
         steps[stage]()
         store.write_marker(_marker(store, stage), dt.datetime.now(dt.timezone.utc).isoformat())
-    publish_build(store)
+    if publish:
+        publish_build(store)
     frames = [stored_rows(spark, store, s) for s in STAGES]
     out = frames[0]
     for f in frames[1:]:
@@ -215,6 +227,24 @@ def medallion_build(spark: SparkSession, feeds, store: TableStore, fail_before:
     return out
 
 
+def build_delivery(spark: SparkSession, feeds, deliveries: Deliveries, delivery: str, fail_before: str | None = None,
+                   publish: bool = True) -> DataFrame:
+    """Build everything from the feeds of ``delivery`` and make it current; returns the stored row counts.
+
+    Names and paths stay the same from one delivery to the next: the catalog tables
+    (with ``publish``), the export below ``deliveries.exports`` and what
+    ``deliveries.read`` returns.  They change after all stages are finished, each
+    in one step.  Building the current delivery again changes nothing.
+    """
+    store = deliveries.build(delivery)
+    report = medallion_build(spark, feeds, store, fail_before, publish=False)
+    if deliveries.current != delivery:
+        if publish:
+            publish_build(store)
+        export_kpis(store, deliveries.exports)
+        deliveries.switch(delivery)
+    return report
+
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 

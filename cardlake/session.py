@@ -7,6 +7,7 @@ warehouse folder) always win.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -79,6 +80,18 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base}/cardlake/{purpose}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str, source_dir: str, root: str | None = None) -> str:
+    """Where a job keeps its tables and progress: the same folder each time it runs over the same feeds.
+
+    That is ``root/purpose`` if the caller names a root, else a folder of its own
+    for every feed folder, under the session's warehouse.
+    """
+    if root:
+        return f"{root.rstrip('/')}/{purpose}"
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/cardlake/{purpose}/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df, purpose: str):
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 

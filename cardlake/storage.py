@@ -87,14 +87,34 @@ class TableStore:
         return f"{self.location(name)}/{VERSION_PREFIX}{number:08d}-{stamp}-{uuid.uuid4().hex[:12]}"
 
     def replace_csv(self, df: DataFrame, name: str, options: dict[str, str]) -> str:
-        """Write ``df`` as CSV text in a new version folder; returns its path.
+        """Replace the folder ``location(name)`` by ``df`` as CSV text; returns its path, which stays the same.
 
-        Row order inside and across the part files follows ``df``'s order.
+        The files are written elsewhere first and the complete folder is renamed,
+        so a failed write leaves the old files.  The old folder is kept under
+        ``_replaced``.  Row order inside and across the files follows ``df``'s order.
         """
-        path = self._new_version(name)
-        df.write.mode("errorifexists").options(**options).csv(path)
+        path, mark = self.location(name), uuid.uuid4().hex[:12]
+        staged = f"{self.root}/_staged/{name}-{mark}"
+        df.write.mode("errorifexists").options(**options).csv(staged)
+        old = f"{self.root}/_replaced/{name}-{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{mark}"
+        replaced = self._exists(path)
+        if replaced:
+            self._rename(path, old)
+        try:
+            self._rename(staged, path)
+        except OSError:
+            if replaced:
+                self._rename(old, path)
+            raise
         return path
 
+    def _rename(self, source: str, target: str) -> None:
+        fs, from_ = self._path(source)
+        _, to = self._path(target)
+        fs.mkdirs(to.getParent())
+        if not fs.rename(from_, to):
+            raise OSError(f"can't rename {source} to {target}")
+
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back.
