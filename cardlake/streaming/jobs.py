@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardlake.functions.money import money_sum, rounded
+from cardlake.growing import GrowingTable
 from cardlake.plans.silver import transactions_clean
 from cardlake.schemas import RAW
 from cardlake.storage import TableStore
@@ -39,32 +40,38 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
+def changelog(store: TableStore, name: str) -> GrowingTable:
+    return GrowingTable(store.spark, store.location(name))
+
+
 def _changelog_sink(store: TableStore, name: str):
     """foreachBatch sink: append the batch's rows, tagged with the epoch, to a changelog.
 
     Writing a micro-batch costs only the batch, however large the table.
-    Readers take the row of the latest epoch per key (``latest``); a
-    replayed epoch appends rows equal to the ones it already wrote, so the
-    result does not change.  ``compact`` rewrites the log to one row per key.
+    Readers take the row of the latest epoch per key (``latest``); an epoch that
+    is replayed after a failure is written once.  ``compact`` leaves one row per key.
     """
+    log = changelog(store, name)
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        store.append(batch.withColumn("_epoch", F.lit(epoch_id).cast("bigint")), name)
+        log.append(batch.withColumn("_epoch", F.lit(epoch_id).cast("bigint")), "stream", epoch_id)
     return apply
 
 
-def latest(store: TableStore, name: str, keys: list[str]) -> DataFrame:
-    """Current row per key of a changelog table (NULL is a key of its own)."""
-    log = store.read(name)
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "_epoch"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "_epoch"), "_epoch").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v._epoch").alias("_epoch"))
 
 
-def compact(store: TableStore, name: str, keys: list[str]) -> DataFrame:
-    """Rewrite a changelog as one row per key (a new table version)."""
-    return store.replace(latest(store, name, keys), name)
+def latest(store: TableStore, name: str, keys: list[str]) -> DataFrame:
+    """Current row per key of a changelog table (NULL is a key of its own)."""
+    return _newest(changelog(store, name).read(), keys)
+
+
+def compact(store: TableStore, name: str, keys: list[str]) -> bool:
+    """Reduce a changelog to one row per key; micro-batches that arrive meanwhile are kept."""
+    return changelog(store, name).compact(lambda log: _newest(log, keys).select(*log.columns))
 
 
 # --- ingest ---------------------------------------------------------------------------------
@@ -79,6 +86,16 @@ def ingest_transactions(stream: DataFrame, bronze_path: str, checkpoint: str, av
     return _run(writer, checkpoint, available_now)
 
 
+def ingest_in_batches(stream: DataFrame, table: GrowingTable, checkpoint: str, available_now: bool = True):
+    """Append the raw rows to a table whose files can be merged while rows arrive.
+
+    Each micro-batch is added once, also if it is run again after a failure.
+    With ``available_now`` this returns when all rows that are there have arrived.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, epoch: table.append(batch, "stream", epoch))
+    return _run(writer, checkpoint, available_now)
+
+
 # --- aggregates -----------------------------------------------------------------------------
 
 def clean_distinct(stream: DataFrame) -> DataFrame:
@@ -163,35 +180,29 @@ def card_updates_stream_merge(updates: DataFrame, cards: DataFrame, store: Table
 
     The winning update per card (greatest updated_at, then update_id) is
     streaming aggregate state, so it only moves forward whatever the
-    arrival order.  Each micro-batch appends the changed winners of known
-    cards to the applied-updates changelog and those of unknown cards to the
-    rejected log; ``read_merged_cards`` applies the latest winners to the
-    card table.
+    arrival order.  Each micro-batch appends the changed winners to a changelog.
+    ``cards`` replaces the stored card table.  Winners meet the cards when they are
+    read, so an update that came before its card applies once the card is there.
     """
-    if not store.exists("credit_cards_clean"):
-        store.replace(cards, "credit_cards_clean")
-    base_keys = store.read("credit_cards_clean").select("card_id")
+    store.replace(cards, "credit_cards_clean")
     winners = (updates.groupBy("card_id")
                .agg(F.max(F.struct("updated_at", "update_id", "iban")).alias("w"))
                .select("card_id", "w.updated_at", "w.update_id", F.col("w.iban").alias("new_iban")))
-    applied = _changelog_sink(store, "applied_updates")
-    rejected = _changelog_sink(store, "card_updates_rejected")
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        applied(batch.join(base_keys, "card_id", "left_semi"), epoch_id)
-        rejected(batch.join(base_keys, "card_id", "left_anti"), epoch_id)
-
-    writer = winners.writeStream.outputMode("update").foreachBatch(merge)
+    writer = winners.writeStream.outputMode("update").foreachBatch(_changelog_sink(store, "card_updates"))
     return _run(writer, checkpoint, available_now)
 
 
 def read_merged_cards(store: TableStore) -> DataFrame:
-    """The card table with the latest applied update of each card."""
+    """The card table with the latest update of each card."""
     base = store.read("credit_cards_clean")
-    if not store.exists("applied_updates"):
+    if not changelog(store, "card_updates").exists:
         return base
-    changes = latest(store, "applied_updates", ["card_id"]).select("card_id", "new_iban",
-                                                                     F.lit(True).alias("_hit"))
+    changes = latest(store, "card_updates", ["card_id"]).select("card_id", "new_iban", F.lit(True).alias("_hit"))
     return (base.join(changes, "card_id", "left")
             .withColumn("iban", F.when(F.col("_hit"), F.col("new_iban")).otherwise(F.col("iban")))
             .select(*base.columns))
+
+
+def read_rejected_updates(store: TableStore) -> DataFrame:
+    """The latest updates of cards that the card table doesn't have."""
+    return latest(store, "card_updates", ["card_id"]).join(store.read("credit_cards_clean"), "card_id", "left_anti").drop("_epoch")
