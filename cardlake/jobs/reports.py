@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import reports as R
-from cardlake.plans import silver, views
+from cardlake.plans import silver, statements, views
 from cardlake.session import configure
 from cardlake.sources.feeds import Feeds
 
@@ -208,3 +208,9 @@ def amount_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFra
 def company_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs(spark, source_dir)
     return R.company_monthly_growth(i.facts, i.companies)
+
+
+def iban_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly approved payments per IBAN, each under the IBAN that its card had then."""
+    i = Inputs(spark, source_dir)
+    return statements.iban_monthly_statement(i.facts, i.cards, i.raw.card_updates)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake.deliveries import Deliveries, delivery_of
 from cardlake.jobs.reports import Inputs
-from cardlake.plans import arrival, gold, identity, medallion, risk, star
+from cardlake.plans import arrival, customers, gold, identity, medallion, risk, star
 from cardlake.plans import maintenance as M
 from cardlake.plans import quality as Q
 from cardlake.plans.reports import marketing_kpis
@@ -172,6 +172,12 @@ def user_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.user_identity_groups(Inputs(spark, source_dir).users)
 
 
+def customer_master(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Writes one master record per person and returns the table."""
+    i = Inputs(spark, source_dir)
+    return _store(spark, "gold", source_dir, root).replace(customers.customer_master(i.users, i.facts), "customer_master")
+
+
 def decline_risk_model(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Trains on attempts before 2023, saves the model, writes and returns the scores."""
     store = _store(spark, "risk", source_dir, root)

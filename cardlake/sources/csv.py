@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.schemas import RAW
+from cardlake.sources.records import csv_records
 
 # Dialect of delivered CSV files: header row, double-quote quoting with
 # doubled quotes inside quoted fields.
@@ -46,16 +47,25 @@ def read_csv_inferred(spark: SparkSession, paths: str | list[str], sep: str = ",
     return spark.read.options(**DELIVERY_OPTIONS).option("sep", sep).option("inferSchema", "true").csv(paths)
 
 
+def read_csv_text(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
+    """Query CSV in place with the header's column names and all values as text."""
+    header = spark.read.options(**DELIVERY_OPTIONS).option("sep", sep).csv(paths).columns
+    return read_csv_typed(spark, paths, T.StructType([T.StructField(c, T.StringType()) for c in header]), sep)
+
+
 def read_csv_typed(spark: SparkSession, paths: str | list[str], schema: T.StructType, sep: str = ",",
                    header: bool = True) -> DataFrame:
     """Query CSV in place with a declared schema; the header row is skipped.
 
-    An unquoted empty field reads as NULL and a quoted one ("") as ''.
+    An unquoted empty field reads as NULL and a quoted one ("") as ''.  Several
+    tasks read one large file, also if fields hold line breaks.
     """
-    raw = (spark.read.schema(schema).options(**DELIVERY_OPTIONS).option("header", str(header).lower())
-           .option("sep", sep).option("emptyValue", _EMPTY).csv(paths))
-    return raw.select(*[F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-                        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+    options = {k: v for k, v in DELIVERY_OPTIONS.items() if k not in ("header", "multiLine")} | {"sep": sep, "emptyValue": _EMPTY}
+    fields = csv_records(spark, paths, header).select(F.from_csv("record", schema.toDDL(), options).alias("fields"))
+    text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    columns = {name: F.col("fields").getField(name) for name in schema.names}
+    return fields.select(*[F.when(c == _EMPTY, F.lit("")).otherwise(c).alias(name) if name in text else c.alias(name)
+                           for name, c in columns.items()])
 
 
 def read_csv_columns(spark: SparkSession, paths: str | list[str], columns: list[str], sep: str = ",",

@@ -16,6 +16,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 VERSION_PREFIX = "version-"
 
@@ -139,6 +140,10 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def declare(self, name: str, schema: T.StructType) -> DataFrame:
+        """Create ``name``, or create it anew, as an empty table with these columns."""
+        return self.replace(self.spark.createDataFrame([], schema), name)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Add rows to the current version (creates the table if absent)."""
         path = self.current(name)

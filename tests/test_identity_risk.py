@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import tempfile
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
+from cardlake.functions.parse import month_name_date
 from cardlake.jobs import tables as jobs
 from cardlake.jobs.reports import Inputs
 from cardlake.plans import identity, risk
 
-from conftest import data_dir, duck_rows, duck_views
+from conftest import assert_same_bag, data_dir, duck_rows, duck_views, rows_of
 
 
 def _union_find_groups(records):
@@ -47,6 +51,34 @@ def _union_find_groups(records):
     return out
 
 
+def _first_filled(records, column):
+    return next((r[column] for r in records if r[column] is not None), None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_master_equals_brute_force(spark, folder):
+    i = Inputs(spark, data_dir(folder))
+    users = i.users.withColumn("birth_date", month_name_date("birth_date")).collect()
+    groups = _union_find_groups([(u.user_id, u.origin, u.email) for u in users])
+    person = {u.user_id: groups[u.user_id, u.origin] for u in users}
+    purchases, spent, records = Counter(), Counter(), defaultdict(list)
+    for fact in i.facts.where("user_id IS NOT NULL").select("user_id", "amount").collect():
+        if fact.user_id in person:
+            purchases[person[fact.user_id]] += 1
+            spent[person[fact.user_id]] += round(fact.amount * 100)
+    for user in users:
+        records[person[user.user_id]].append(user)
+    want = []
+    for customer, own in records.items():
+        own.sort(key=lambda u: (u.user_id, u.origin))
+        place = next((u for u in own if u.address is not None), None)
+        want.append((customer, len(own), own[0].name, own[0].surname, *(_first_filled(own, c) for c in ("phone", "email", "birth_date")),
+                     *(None if place is None else place[c] for c in ("country", "city", "postal_code", "address")),
+                     purchases[customer], round(spent[customer] / 100, 6)))
+    got = jobs.customer_master(spark, data_dir(folder), tempfile.mkdtemp(prefix="master-"))
+    assert_same_bag(rows_of(got), want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_identity_groups_match_union_find(spark, folder):
     records = duck_rows(duck_views(data_dir(folder)), """SELECT id, 'American', email FROM american_users UNION ALL
