@@ -142,6 +142,26 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.group_id for r in got} == dict(enumerate(group))
 
 
+def test_long_pages_of_one_template_are_told_apart_by_their_sketches(spark, monkeypatch):
+    compared, head = [], prose(35, 900)
+    similar = near_duplicates.similar_pairs
+    monkeypatch.setattr(near_duplicates, "similar_pairs", lambda pairs, texts: compared.append(pairs.count()) or similar(pairs, texts))
+    texts = [f"{head} {prose(1000 + i, 330)}" for i in range(60)] + [f"{head} {prose(1000, 330)} more"]
+    groups = [r.group_id for r in near_duplicates.near_duplicate_groups(corpus(spark, texts)).orderBy("doc_id").collect()]
+    assert groups == [*range(60), 0] and sum(compared) < 60
+
+
+def test_sketches_of_different_sizes_bound_the_difference():
+    pick = np.random.default_rng(3)
+    shared, own = (pick.integers(0, 1 << 62, n).astype(np.uint64) for n in (500, 40))
+    text = np.repeat([0, 1], [540, 500])
+    odd, begins = near_duplicates.odd_places(text, np.concatenate([shared, own, shared]), 2)
+    long, short = odd[begins[0]: begins[1]], odd[begins[1]: begins[2]]
+    assert (len(long), len(short)) == (32, 16)
+    differ = sum(int(x).bit_count() for x in (long[:16] ^ long[16:] ^ short).view(np.uint64))
+    assert 30 <= differ <= 40 and differ % 2 == 0
+
+
 def test_a_line_repeated_in_one_of_two_texts_leaves_them_near_duplicates(spark):
     texts = []
     for i in range(12):
