@@ -114,22 +114,22 @@ def transactions_delete(spark: SparkSession, source_dir: str, root: str | None =
     """Deletes from the stored facts and refreshes the stored daily totals."""
     i = Inputs(spark, source_dir)
     store = _store(spark, "transactions_delete", source_dir, root)
-    facts = store.replace(i.facts, "facts")
+    facts = store.replace(M.with_month(i.facts), "facts", **M.MONTH_LAYOUT)
     daily = store.replace(gold.daily_totals(facts), "daily_sales")
     cond = M.delete_condition()
-    remaining = store.replace(M.delete_where(facts, cond), "facts")
+    remaining = store.replace(M.delete_where(facts, cond), "facts", **M.MONTH_LAYOUT)
     store.replace(M.refresh_daily_totals(daily, facts.where(F.coalesce(cond, F.lit(False))), remaining),
                   "daily_sales")
-    return remaining
+    return remaining.drop("sale_month")
 
 
 def daily_sales_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     i = Inputs(spark, source_dir)
     store = _store(spark, "daily_sales_refresh", source_dir, root)
-    facts = store.replace(i.facts, "facts")
+    facts = store.replace(M.with_month(i.facts), "facts", **M.MONTH_LAYOUT)
     daily = store.replace(gold.daily_totals(facts), "daily_sales")
     cond = M.daily_refresh_condition()
-    remaining = store.replace(M.delete_where(facts, cond), "facts")
+    remaining = store.replace(M.delete_where(facts, cond), "facts", **M.MONTH_LAYOUT)
     deleted = facts.where(F.coalesce(cond, F.lit(False)))
     refreshed = store.replace(M.refresh_daily_totals(daily, deleted, remaining), "daily_sales")
     return gold.daily_sales_read(refreshed)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardlake.plans.gold import daily_totals
 from cardlake.plans.silver import CLEAN_FACTS_CTE
 from cardlake.schemas import CLEAN_CARD_COLUMNS
+from cardlake.session import materialize
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -67,15 +68,28 @@ def placeholder_companies(raw_transactions: DataFrame, companies: DataFrame) ->
     return unknown.select("company_id", *nulls)
 
 
+# Layout of stored facts that totals are kept of: one folder per month.
+MONTH_LAYOUT = {"partition_by": ["sale_month"], "sort_within": ["timestamp", "transaction_id"]}
+
+
+def with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("sale_month", F.trunc(F.to_date("timestamp"), "month"))
+
+
 def refresh_daily_totals(daily: DataFrame, deleted: DataFrame, remaining: DataFrame) -> DataFrame:
     """Daily totals after a delete, recomputing only the days that lost facts.
 
     Days untouched by the delete keep their stored totals; affected days are
     summed again from the remaining facts of those days only, and a day with
-    no fact left disappears.
+    no fact left disappears.  Of facts stored by month (``MONTH_LAYOUT``), only the
+    months of affected days are read.
     """
     changed = (deleted.where(F.col("timestamp").isNotNull())
                .select(F.to_date("timestamp").alias("sale_date")).distinct())
+    if "sale_month" in remaining.columns:
+        changed = materialize(changed, "changed-days")
+        months = sorted(r.month for r in changed.select(F.trunc("sale_date", "month").alias("month")).distinct().collect())
+        remaining = remaining.where(F.col("sale_month").isin(months))
     kept = daily.join(changed, "sale_date", "left_anti")
     touched = remaining.where(F.col("timestamp").isNotNull()) \
         .join(changed, F.to_date(remaining["timestamp"]) == changed["sale_date"], "left_semi")

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+import tempfile
+
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.jobs import tables as jobs
+from cardlake.jobs.reports import Inputs
+from cardlake.plans import gold
 from cardlake.plans import maintenance as M
 from cardlake.plans import quality as Q
 from cardlake.schemas import COLUMN_RULES
+from cardlake.storage import TableStore
 
 from conftest import assert_same_bag, duck_rows, rows_of
 
@@ -319,3 +327,14 @@ def test_delete_keeps_unknown_conditions_and_refresh_drops_emptied_days(spark):
     got = {r.sale_date: float(r.total_sold) for r in refreshed.collect()}
     assert got == {dt.date(2020, 5, 2): 510.0}
     assert sorted(got.items()) == sorted((r.sale_date, float(r.total_sold)) for r in gold.daily_totals(remaining).collect())
+
+
+def test_refresh_reads_only_the_months_that_lost_facts(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="months-"))
+    facts = store.replace(M.with_month(Inputs(spark, sf001).facts), "facts", **M.MONTH_LAYOUT)
+    gone = F.to_date("timestamp").isin(dt.date(2020, 3, 5), dt.date(2021, 7, 1))
+    remaining, daily = M.delete_where(facts, gone), gold.daily_totals(facts)
+    refreshed = M.refresh_daily_totals(daily, facts.where(gone), remaining)
+    assert_same_bag(rows_of(refreshed), rows_of(gold.daily_totals(remaining)))
+    plan = refreshed._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*sale_month#\d+ IN \(2020-03-01,2021-07-01\)", plan), plan
