@@ -171,14 +171,15 @@ def repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WORDS) ->
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """``documents`` without the bytes of ``passages``, which may overlap; texts without a passage stay as they are."""
-    own = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("_cut"))
-    joined = documents.join(own, "doc_id", "left").select(*(documents[c] for c in documents.columns), "_cut")
+    cuts = "_".join(["cuts", *documents.columns])  # longer than any column's name
+    own = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias(cuts))
+    joined = documents.join(own, "doc_id", "left").select(*(documents[c] for c in documents.columns), cuts)
 
     def run(batches):
         for batch in batches:
             data, bounds = text_bytes(batch.column("text"))
             texts = batch.column("text").to_pylist()
-            for i, cut in enumerate(batch.column("_cut").to_pylist()):
+            for i, cut in enumerate(batch.column(cuts).to_pylist()):
                 if cut:
                     raw, kept, at = data[bounds[i]: bounds[i + 1]].tobytes(), [], 0
                     for part in cut:
@@ -187,6 +188,6 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
                     texts[i] = b"".join([*kept, raw[at:]]).decode()
             place = batch.schema.get_field_index("text")
             batch = batch.set_column(place, "text", pa.array(texts, batch.schema.field(place).type))
-            yield batch.select([c for c in batch.schema.names if c != "_cut"])
+            yield batch.select([c for c in batch.schema.names if c != cuts])
 
     return joined.mapInArrow(run, documents.schema)

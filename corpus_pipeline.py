@@ -3,6 +3,8 @@
 Each stage takes the documents that the one before kept and returns those it
 keeps, with the columns of ``documents``; the last returns packed pieces.
 Stages are written and read again in between, so each starts from a table.
+A NULL text has no language and goes in the first stage; further columns are kept
+up to the last stage, whatever their names; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,10 +22,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language with a profile; ``lang`` becomes the predicted one."""
+    """Documents in a language with a profile; ``lang`` becomes the predicted one and all other columns stay."""
     profiles = language.learn_profiles(docs.where(fold(3) != 1))
-    found = language.identify(docs, profiles).where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text"))  # apart, so that none of them clashes with the prediction
+    found = language.identify(docs.select("text", others.alias("others")), profiles)
+    kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    columns = {c: F.col("others").getField(c) for c in docs.columns} | {"text": F.col("text"), "lang": F.col("lang_pred")}
+    return kept.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
