@@ -14,10 +14,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cardlake.jobs import gold, habits, reports, streams, tables
+from cardlake.jobs import gold, habits, insights, reports, streams, tables
 from cardlake.session import configure
 
-JOB_MODULES = (reports, gold, habits, tables, streams)
+JOB_MODULES = (reports, gold, habits, insights, tables, streams)
 
 
 def find_job(name: str):
