@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.jobs.reports import Inputs
 from cardlake.session import lasting_folder
 from cardlake.storage import TableStore
+from cardlake.streaming import early_facts as E
 from cardlake.streaming import jobs as S
 from cardlake.streaming.sources import stream_feed
 
@@ -57,3 +58,11 @@ def card_updates_stream_merge(spark: SparkSession, source_dir: str, root: str |
     store, checkpoint = _folders(spark, "card_updates_stream", source_dir, root)
     S.card_updates_stream_merge(stream_feed(spark, source_dir, "card_updates"), i.cards, store, checkpoint)
     return S.read_merged_cards(store)
+
+
+def early_facts_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    Inputs(spark, source_dir)
+    store, checkpoint = _folders(spark, "early_facts_stream", source_dir, root)
+    feeds = {name: stream_feed(spark, source_dir, name) for name in ("transactions", *E.PARENTS)}
+    E.early_facts_stream(feeds, store, checkpoint)
+    return E.read_admitted(store)
