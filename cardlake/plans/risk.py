@@ -6,7 +6,8 @@ earlier days.  Histories are computed per (key, day) first and accumulated
 over days with a window per key, so a key with a huge number of attempts
 costs one row per active day in that window.  The model is a logistic
 regression trained with Spark ML on attempts before the cut-off date and
-scores every later attempt.
+scores every later attempt.  Training reads its rows several times, so the
+attempts and their features are each stored once.
 """
 
 from __future__ import annotations
@@ -18,15 +19,21 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.session import materialize
+
 CUTOFF = dt.datetime(2023, 1, 1)
 HISTORY_KEYS = ("card_id", "user_id", "business_id")
 # Prior-strength of the smoothed decline rates (attempts worth of the global rate).
 SMOOTHING = 5.0
 
 
+def _before_cutoff() -> Column:
+    return F.col("timestamp") < F.lit(CUTOFF).cast("timestamp_ntz")
+
+
 def _history(facts: DataFrame, key: str) -> DataFrame:
     """Attempts and declines of ``key`` on days before each active day."""
     per_day = (facts.where(F.col(key).isNotNull() & F.col("declined").isNotNull())
@@ -52,12 +59,16 @@ def features(facts: DataFrame) -> tuple[DataFrame, list[str]]:
     rows = (rows.withColumn("log_amount", F.log1p(F.greatest(F.col("amount"), F.lit(0.0))))
             .withColumn("hour", F.hour("timestamp").cast("double"))
             .withColumn("label", F.col("declined").cast("double"))
-            .withColumn("is_train", F.col("timestamp") < F.lit(CUTOFF).cast("timestamp_ntz")))
+            .withColumn("is_train", _before_cutoff()))
     return rows, cols + ["log_amount", "hour"]
 
 
 def train(facts: DataFrame) -> tuple[PipelineModel, DataFrame, list[str]]:
-    rows, cols = features(facts)
+    """The model, the rows with their features, and the feature columns; only rows to score keep their id."""
+    to_score = F.when(~_before_cutoff(), F.col("transaction_id")).alias("transaction_id")
+    attempts = facts.where("timestamp IS NOT NULL").select(to_score, *HISTORY_KEYS, "timestamp", "amount", "declined")
+    rows, cols = features(materialize(attempts, "payment-attempts"))
+    rows = materialize(rows.select("transaction_id", "declined", "label", "is_train", *cols), "decline-features")
     assembler = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
     training = rows.where(F.col("is_train") & F.col("declined").isNotNull())

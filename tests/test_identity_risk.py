@@ -110,6 +110,11 @@ def test_decline_model_ranks_later_attempts(spark, sf001):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 
 
+def test_features_are_computed_once_for_training_and_scoring(spark, sf001):
+    _, rows, _ = risk.train(Inputs(spark, sf001).facts)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_chain_of_300_records_is_one_group(spark):
     """Ids link the feeds, and each European record shares its email with the next American one."""
     rows = [(i, "american", f"m{i}@x.example") for i in range(1, 151)]
