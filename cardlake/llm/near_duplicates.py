@@ -1,12 +1,13 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
 
-A shingle that occurs n times sends a Poisson process of rate 1 + log n over the
-signature's components, so that a line repeated over and over doesn't outweigh
-the rest of a text; a component keeps the shingle that arrives first, and a
+Every different shingle of a text sends a Poisson process of rate 1 over the
+signature's components; a component keeps the shingle that arrives first, and a
 shingle stops once it can't be first anywhere.  Two signatures then agree in a
-component with the documents' probability Jaccard similarity.  Documents that
-agree in a whole band are compared by their texts, and links are joined to
-groups.
+component with the share of different shingles that the documents have in common,
+which is the similarity that their texts are compared by: a line repeated over
+and over changes neither.  Documents that agree in a whole band are compared,
+and links are joined to groups.  Two texts at the similarity sought agree in no
+band once in 20 million times.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from cardlake.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 25
-BAND_ROWS = 5
+BANDS = 32
+BAND_ROWS = 4
 #: A text's sketch: where an odd number of its different shingles fall, and how many it has.
 SKETCH = ["odd", "shingles"]
 #: Places that a text's shingles are dealt to: a power of two, at least this and at least two for each shingle.
@@ -47,11 +48,10 @@ def _shingles(words: Spans) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.texts()[at], short]), np.concatenate([hashes, whole])
 
 
-def _counted(texts: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text and hash of each text's different shingles, and how often each occurs there."""
-    _, first, times = np.unique(mix(shingles + mix(texts.astype(np.uint64) + np.uint64(1))), return_index=True,
-                                return_counts=True)
-    return texts[first], shingles[first], times
+def _different(texts: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each text's different shingles."""
+    _, first = np.unique(mix(shingles + mix(texts.astype(np.uint64) + np.uint64(1))), return_index=True)
+    return texts[first], shingles[first]
 
 
 def odd_places(text: np.ndarray, shingle: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,21 +69,20 @@ def odd_places(text: np.ndarray, shingle: np.ndarray, count: int) -> tuple[np.nd
     return np.packbits(odd).view(np.int64), first // 64
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, times: np.ndarray, count: int, size: int) -> np.ndarray:
+def signatures(text: np.ndarray, shingle: np.ndarray, count: int, size: int) -> np.ndarray:
     """ProbMinHash signatures of ``count`` texts; a text without shingles keeps zeros."""
-    weight = 1 + np.log(times)
     arrival, earliest = np.zeros(len(text)), np.full(count * size, np.inf)
     out, turn = np.zeros(count * size, np.uint64), 0
     while len(text):
         turn += 1
         random = mix(shingle + np.uint64(turn * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-        arrival = arrival - np.log(((random >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weight
+        arrival = arrival - np.log(((random >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
         place = text * size + (mix(random) % np.uint64(size)).astype(np.int64)
         np.minimum.at(earliest, place, arrival)
         won = arrival == earliest[place]
         out[place[won]] = shingle[won]
         alive = arrival < earliest.reshape(count, size).max(axis=1)[text]
-        text, shingle, weight, arrival = text[alive], shingle[alive], weight[alive], arrival[alive]
+        text, shingle, arrival = text[alive], shingle[alive], arrival[alive]
     return out.reshape(count, size)
 
 
@@ -93,8 +92,8 @@ def band_keys(documents: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch, data, bounds in text_slices(batches, limit=TEXT_BYTES):
-            text, shingle, times = _counted(*_shingles(spans(data, bounds, FOLDED_WORDS)))
-            found = signatures(text, shingle, times, batch.num_rows, BANDS * BAND_ROWS)
+            text, shingle = _different(*_shingles(spans(data, bounds, FOLDED_WORDS)))
+            found = signatures(text, shingle, batch.num_rows, BANDS * BAND_ROWS)
             odd, begins = odd_places(text, shingle, batch.num_rows)
             rows = found.reshape(-1, BANDS, BAND_ROWS)
             keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
@@ -181,9 +180,11 @@ def _groups(members: DataFrame, documents: DataFrame) -> DataFrame:
     The first documents of a bucket, its pivots, are compared with all others of
     it.  Those that no chain of links joins to a pivot give the next round's
     pivots, more of them each time, until every document is joined to a pivot of
-    its bucket or was one.  Documents of one group are not compared again.
+    its bucket or was one.  Last, documents joined to different pivots are compared
+    with each other, where their groups are still apart.  Documents of one group are
+    not compared again.
     """
-    pivots_each, waiting, done, groups = FIRST_PIVOTS, members, None, None
+    pivots_each, waiting, done, groups, pivots = FIRST_PIVOTS, members, None, None, None
 
     def grouped(rows: DataFrame) -> DataFrame:
         if groups is None:
@@ -191,13 +192,9 @@ def _groups(members: DataFrame, documents: DataFrame) -> DataFrame:
         return (rows.join(groups, rows["doc_id"] == groups["node"], "left")
                 .select("key", "doc_id", *SKETCH, F.coalesce("component", "doc_id").alias("own")))
 
-    while True:
-        order = Window.partitionBy("key").orderBy("doc_id")
-        first = (grouped(waiting).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots_each)
-                 .select(F.col("key").alias("pivot_key"), *(F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "own", *SKETCH))))
-        first = materialize(first, "near-duplicate-pivots")
-        alike = (F.col("key") == F.col("pivot_key")) & (F.col("own") != F.col("pivot_own")) & _may_be_similar()
-        pairs = (grouped(members).join(first, alike)
+    def compared(rows: DataFrame, others: DataFrame, alike: Column) -> tuple[DataFrame, DataFrame]:
+        """Pairs of ``rows`` and ``others`` not compared before, and the groups with their links."""
+        pairs = (grouped(rows).join(others, (F.col("key") == F.col("pivot_key")) & alike & _may_be_similar())
                  .select(F.greatest("pivot_doc_id", "doc_id").alias("a"), F.least("pivot_doc_id", "doc_id").alias("b")).distinct())
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
@@ -205,17 +202,34 @@ def _groups(members: DataFrame, documents: DataFrame) -> DataFrame:
         links = similar_pairs(pairs, documents)
         if groups is not None:
             links = links.unionByName(groups.where("node <> component").toDF("a", "b"))
-        groups = connected_components(links)
-        if first.count() == waiting.count():
-            return groups
+        return pairs, connected_components(links)
+
+    def as_pivots(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("key").alias("pivot_key"), *(F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "own", *SKETCH)))
+
+    while True:
+        order = Window.partitionBy("key").orderBy("doc_id")
+        first = as_pivots(grouped(waiting).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots_each))
+        first = materialize(first, "near-duplicate-pivots")
+        pairs, groups = compared(members, first, F.col("own") != F.col("pivot_own"))
         done = pairs if done is None else done.unionByName(pairs)
+        places = first.select(F.col("pivot_key").alias("key"), F.col("pivot_doc_id").alias("doc_id"))
+        pivots = places if pivots is None else pivots.unionByName(places)
+        if first.count() == waiting.count():
+            break
         joined = (grouped(first.select(F.col("pivot_key").alias("key"), F.col("pivot_doc_id").alias("doc_id"),
                                        *(F.col(f"pivot_{c}").alias(c) for c in SKETCH))).select("key", "own").distinct())
         waiting = materialize(grouped(waiting).join(joined, ["key", "own"], "left_anti").select("key", "doc_id", *SKETCH),
                               "near-duplicate-waiting")
         if waiting.isEmpty():
-            return groups
+            break
         pivots_each *= MORE_PIVOTS
+    never = grouped(members.join(pivots, ["key", "doc_id"], "left_anti"))
+    apart = never.groupBy("key").agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least < most").select("key")
+    rest = materialize(never.join(apart, "key").select("key", "doc_id", *SKETCH), "near-duplicate-rest")
+    if rest.isEmpty():
+        return groups
+    return compared(rest, as_pivots(grouped(rest)), F.col("own") < F.col("pivot_own"))[1]
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

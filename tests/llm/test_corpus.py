@@ -171,6 +171,25 @@ def test_a_line_repeated_in_one_of_two_texts_leaves_them_near_duplicates(spark):
     assert sum(got[i + 1] == i for i in range(0, 24, 2)) >= 11
 
 
+def test_documents_joined_to_different_pivots_are_compared(spark):
+    """Each text of a chain is like the next one alone; its ends are the pivots of the one bucket."""
+    words, chain = prose(50, 200).split(), []
+    for step in range(4):
+        for at in range(4):
+            words[step * 48 + at * 12] = f"edit{step}"
+        chain.append(" ".join(words))
+    docs = corpus(spark, [chain[0], chain[3], chain[1], chain[2]])
+    members = near_duplicates.band_keys(docs).select(F.lit(1).cast("long").alias("key"), "doc_id", *near_duplicates.SKETCH)
+    groups = near_duplicates._groups(members, docs)
+    assert sorted(tuple(r) for r in groups.collect()) == [(0, 0), (1, 0), (2, 0), (3, 0)]
+
+
+def test_repeated_lines_leave_the_signature_as_it_is(spark):
+    line, rest = prose(51, 10), prose(52, 60)
+    few, many = near_duplicates.band_keys(corpus(spark, [f"{line} {line} {rest}", f"{line} " * 300 + rest])).collect()
+    assert few["keys"] == many["keys"]
+
+
 def test_repeated_passages_are_cut_from_later_documents(spark):
     shared = prose(40, 70)
     texts = [f"{prose(41, 50)} {shared} {prose(42, 50)}", f"{prose(43, 31)} {shared}", prose(44, 150), *ODD[:6]]
