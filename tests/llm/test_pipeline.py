@@ -42,6 +42,13 @@ def test_stages_keep_what_they_should_and_columns_they_do_not_own(spark):
     assert prose(900, 80) in cut[102] and prose(900, 80) not in cut[103] and cut[103].startswith(prose(103, 60))
 
 
+def test_one_of_two_texts_that_differ_in_repeats_of_a_line_is_kept(spark):
+    rows = [(2 * i + many, f"{prose(200 + i, 20)} " * (300 if many else 2) + prose(300 + i, 60), "xx", None, None)
+            for i in range(12) for many in (0, 1)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 24, 2)]
+
+
 def test_whole_runs(spark):
     folder, empty = tempfile.mkdtemp(prefix="corpus-"), tempfile.mkdtemp(prefix="corpus-")
     docs = spark.createDataFrame([(i, t, "xx", None, None) for i, t in texts().items()], SCHEMA)
