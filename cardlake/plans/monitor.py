@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.money import money_sum
@@ -23,8 +23,9 @@ def sales_monitor(clean: DataFrame, companies: DataFrame, products: DataFrame) -
     it are NULL.  A transaction counts as one ticket of every group that it is in.
 
     Cleaned transactions are dealt by id once.  Repeated rows are dropped there,
-    and each transaction is reduced to one row per group before anything else
-    is shuffled, so counting different tickets costs no shuffle of its own.
+    and each transaction's lines are put side by side: the first line in a group
+    counts as its ticket there, so counting different tickets costs neither a
+    shuffle nor a table of tickets and groups.
     """
     facts = clean.repartition("transaction_id").distinct()
     sold = product_tokens(facts.select("transaction_id", "business_id", "product_ids", F.trunc("timestamp", "month").alias("month")))
@@ -32,16 +33,23 @@ def sales_monitor(clean: DataFrame, companies: DataFrame, products: DataFrame) -
              .join(companies.select(F.col("company_id").alias("business_id"), "country"), "business_id", "left"))
     nothing = {column: F.lit(None).cast(lines.schema[column].dataType) for column in DIMENSIONS.values()}
     subsets = [names for size in range(len(DIMENSIONS) + 1) for names in combinations(DIMENSIONS, size)]
+    by_ticket = (lines.groupBy("transaction_id", *DIMENSIONS.values()).agg(F.count(F.lit(1)).alias("units"), money_sum("price").alias("revenue"))
+                 .groupBy("transaction_id").agg(F.collect_list(F.struct(*DIMENSIONS.values(), "units", "revenue")).alias("parts")))
+
+    def first_in_group(names: tuple[str, ...]) -> Column:
+        def group_of(part: Column) -> Column:
+            return F.struct(F.lit(0).alias("all"), *(part[DIMENSIONS[name]].alias(name) for name in names))
+
+        return F.array_position(F.transform("parts", group_of), group_of(F.col("part"))) == F.col("at") + 1
+
     groups = F.inline(F.array(*(
         F.struct(F.lit(",".join(names) or "all").alias("grouped_by"),
-                 *((F.col(column) if name in names else nothing[column]).alias(column) for name, column in DIMENSIONS.items()))
+                 *((F.col("part")[column] if name in names else nothing[column]).alias(column) for name, column in DIMENSIONS.items()),
+                 first_in_group(names).cast("long").alias("tickets"), F.col("part.units").alias("units"), F.col("part.revenue").alias("revenue"))
         for names in subsets)))
-    group = ["grouped_by", *DIMENSIONS.values()]
-    by_ticket = (lines.groupBy("transaction_id", *DIMENSIONS.values()).agg(F.count(F.lit(1)).alias("units"), money_sum("price").alias("revenue"))
-                 .select("transaction_id", "units", "revenue", groups)
-                 .groupBy("transaction_id", *group).agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
-    return by_ticket.groupBy(*group).agg(F.count(F.lit(1)).alias("tickets"), F.sum("units").alias("units"),
-                                         F.sum("revenue").cast("double").alias("revenue"))
+    return (by_ticket.select("parts", F.posexplode("parts").alias("at", "part")).select(groups)
+            .groupBy("grouped_by", *DIMENSIONS.values())
+            .agg(F.sum("tickets").alias("tickets"), F.sum("units").alias("units"), F.sum("revenue").cast("double").alias("revenue")))
 
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from cardlake.jobs import insights as jobs
+from cardlake.jobs.reports import Inputs
 from cardlake.monthly import MonthlyTable
 from cardlake.operators.ranks import rank_cuts, rank_score
 from cardlake.plans import fraud, gold, monitor, segments, withdrawal
@@ -92,3 +94,11 @@ def test_a_month_can_lose_all_its_rows_and_writers_dont_overwrite_each_other(spa
         table.publish(old, old)
     table.publish(table.write(rows()), table.state())
     assert table.read().count() == 0
+
+
+def test_dashboard_groups_no_table_of_tickets_and_groups(spark, sf001):
+    i = Inputs(spark, sf001)
+    plan = monitor.sales_monitor(i.clean, i.companies, i.products)._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("grouped_by" in key for key in keys)
+    assert not any("grouped_by" in key and "transaction_id" in key for key in keys)
