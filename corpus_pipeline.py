@@ -9,6 +9,9 @@ up to the last stage, whatever their names; an empty table gives an empty result
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,23 @@ from cardlake.session import materialize
 #: Score below which a text is in no language with a profile.  Of 3,358 documents held out of learning, garbled
 #: ones included, none with a letter scored less than 0.39; a script that no profile knows scores about 0.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Rows that a Python worker gets at a time have about this size, unless the session sets another.
+BATCH_BYTES = "4m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with batches limited by their size: thousands of whole texts at a time fill an executor's memory."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+        if spark.conf.get(limit, None) is None:
+            spark.conf.set(limit, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +75,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language", keep_known_languages),
-    ("near duplicates", keep_one_of_near_duplicates),
-    ("repeated passages", cut_repeated_passages),
-    ("benchmark leaks", drop_benchmark_leaks),
-    ("packing", pack_sequences),
+    ("language", in_small_batches(keep_known_languages)),
+    ("near duplicates", in_small_batches(keep_one_of_near_duplicates)),
+    ("repeated passages", in_small_batches(cut_repeated_passages)),
+    ("benchmark leaks", in_small_batches(drop_benchmark_leaks)),
+    ("packing", in_small_batches(pack_sequences)),
 ]
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import tempfile
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -49,6 +51,17 @@ def test_one_of_two_texts_that_differ_in_repeats_of_a_line_is_kept(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 24, 2)]
 
 
+def test_stages_get_few_long_texts_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    docs = spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+    stage = corpus_pipeline.in_small_batches(lambda _, docs, __: docs.mapInArrow(sizes, "size long"))
+    found = [r["size"] for r in stage(spark, docs, "").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+
+
 def test_whole_runs(spark):
     folder, empty = tempfile.mkdtemp(prefix="corpus-"), tempfile.mkdtemp(prefix="corpus-")
     docs = spark.createDataFrame([(i, t, "xx", None, None) for i, t in texts().items()], SCHEMA)
