@@ -37,6 +37,24 @@ def _events(streams: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parents, fact)
 
 
+def _unknown(batch: DataFrame, parents: DataFrame) -> DataFrame:
+    """(parent, key) of the keys that payments in ``batch`` name and that are not among ``parents``.
+
+    They are stored, so that Spark knows how few they are and doesn't shuffle the payments to look them up.
+    """
+    named = F.array(*(F.struct(F.lit(column).alias("parent"), F.col(f"fact.{column}").cast("string").alias("key")) for column in LACKS))
+    keys = batch.where("fact IS NOT NULL").select(F.explode(named).alias("named")).select("named.*").where("key IS NOT NULL").distinct()
+    return materialize(keys.join(parents, ["parent", "key"], "left_anti"), "unknown-parents")
+
+
+def _lacking(facts: DataFrame, unknown: DataFrame) -> DataFrame:
+    """``facts`` with the keys that they lack."""
+    for column, lacks in LACKS.items():
+        own = unknown.where(F.col("parent") == column).select(F.col("key").alias(lacks))
+        facts = facts.join(own, F.col(column).cast("string") == F.col(lacks), "left")
+    return facts
+
+
 def _without(waiting: DataFrame, parents: DataFrame) -> DataFrame:
     """``waiting`` payments, no longer lacking any of ``parents``; ``found`` is true where one was lacking."""
     waiting = waiting.withColumn("found", F.lit(False))
@@ -58,11 +76,10 @@ def early_facts_stream(streams: dict[str, DataFrame], store: TableStore, checkpo
         arrived = batch.where("parent IS NOT NULL AND key IS NOT NULL").select("parent", "key").distinct()
         parents.append(arrived, "stream", epoch)
         facts = batch.where("fact IS NOT NULL").select("fact.*").distinct()
-        keys = [F.col(column).cast("string").alias(lacks) for column, lacks in LACKS.items()]
-        judged = _without(facts.select("*", *keys), parents.read()).withColumn("was_held", F.lit(False))
+        judged = _lacking(facts, _unknown(batch, parents.read())).withColumn("was_held", F.lit(False))
         if held.exists:
-            judged = judged.unionByName(_without(read_held(store), arrived).where("found").withColumn("was_held", F.lit(True)))
-        judged = materialize(judged.drop("found"), "early-facts")
+            judged = judged.unionByName(_without(read_held(store), arrived).where("found").drop("found").withColumn("was_held", F.lit(True)))
+        judged = materialize(judged, "early-facts")
         admitted.append(judged.where(f"NOT ({IS_HELD})").select(*CLEAN_TRANSACTION_COLUMNS), "stream", epoch)
         held.append(judged.where(f"{IS_HELD} OR was_held").drop("was_held").withColumn("_epoch", F.lit(epoch).cast("bigint")), "stream", epoch)
 

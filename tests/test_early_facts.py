@@ -82,3 +82,14 @@ def test_parents_after_the_payment_and_a_batch_that_fails_half_way(spark, feed,
     assert calls
     assert [r.transaction_id for r in jobs.early_facts_stream(spark, folder, root).collect()] == ["A"]
     assert E.read_held(TableStore(spark, f"{root}/early_facts_stream/tables")).count() == 0
+
+
+def test_payments_are_not_shuffled_to_look_up_many_parents(spark):
+    facts = spark.range(20_000).selectExpr("cast(id AS string) AS card_id", "'b' AS business_id", "id AS user_id")
+    parents = spark.range(19_999).selectExpr("explode(array('card_id', 'user_id')) AS parent", "cast(id AS string) AS key")
+    unknown = E._unknown(facts.selectExpr("struct(*) AS fact"), parents)
+    assert rows_of(unknown.orderBy("parent")) == [("business_id", "b"), ("card_id", "19999"), ("user_id", "19999")]
+    judged = E._lacking(facts, unknown)
+    assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert judged.where("lacks_card IS NOT NULL OR lacks_user IS NOT NULL").count() == 1
+    assert judged.where("lacks_company = 'b'").count() == 20_000
