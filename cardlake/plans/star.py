@@ -4,8 +4,8 @@ Spark tables carry no key constraints, so keys are enforced by the load
 itself.  Each target is loaded in one distributed pass:
 
 1. identical raw rows are collapsed (an aggregate that also counts copies);
-2. key versions are counted per key; a NULL key or a key with several
-   differing versions is rejected;
+2. key versions are counted per key, and the (usually few) keys with several
+   differing versions are joined back; those and NULL keys are rejected;
 3. non-null foreign keys are checked against the keys already loaded into
    the parent tables: distinct child keys meet the parent keys, and only
    the (usually tiny) set of orphan keys is joined back to the rows.
@@ -62,12 +62,13 @@ def check_table(rows: DataFrame, key: str, parents: dict[str, DataFrame] | None
     """Distinct rows with their number of copies and a reject reason (NULL = loads).
 
     ``parents`` maps a foreign-key column to a one-column DataFrame of
-    loaded parent keys.
+    loaded parent keys.  The distinct rows are stored, so that ``rows`` are
+    read once and each check reads its own column only.
     """
     cols = rows.columns
-    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    versions = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    checked = distinct.join(versions, key, "left")
+    distinct = materialize(rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")), "distinct_rows")
+    repeated = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_versions")).where("_versions > 1")
+    checked = distinct.join(materialize(repeated, "repeated_keys"), key, "left")
     reason = F.when(F.col(key).isNull(), F.lit(NULL_KEY)).when(F.col("_versions") > 1, F.lit(DUPLICATE_KEY))
     for fk, parent in (parents or {}).items():
         flag = f"_orphan_{fk}"

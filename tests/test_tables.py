@@ -14,6 +14,7 @@ from cardlake.jobs.reports import Inputs
 from cardlake.plans import gold
 from cardlake.plans import maintenance as M
 from cardlake.plans import quality as Q
+from cardlake.plans import star
 from cardlake.schemas import COLUMN_RULES
 from cardlake.storage import TableStore
 
@@ -338,3 +339,17 @@ def test_refresh_reads_only_the_months_that_lost_facts(spark, sf001):
     assert_same_bag(rows_of(refreshed), rows_of(gold.daily_totals(remaining)))
     plan = refreshed._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*sale_month#\d+ IN \(2020-03-01,2021-07-01\)", plan), plan
+
+
+def test_star_load_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(300).selectExpr("least(id, 297) AS id", "id % 10 AS user_id", "greatest(id, 298) AS amount")
+    result = star.load_table(rows.mapInArrow(counted, rows.schema), "id", {"user_id": spark.range(1, 10)})
+    assert {(r.reason, r.id) for r in result.rejected.collect()} == {("unknown_user_id", i) for i in range(0, 297, 10)} | {("duplicate_key", 297)}
+    assert result.loaded.count() == 267 and read.value == 300
