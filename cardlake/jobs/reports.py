@@ -58,7 +58,7 @@ class BuiltInputs:
 
     @property
     def clean(self) -> DataFrame:
-        return self.store.read("transactions_clean")
+        return self.store.read("transactions_clean").drop("redelivered")
 
     @property
     def facts(self) -> DataFrame:

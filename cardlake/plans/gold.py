@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.money import money_sum, rounded
@@ -25,6 +25,12 @@ AS_OF = dt.datetime(2025, 1, 15, 12, 0, 0)
 SPREAD_DAYS = 50
 
 
+def recent_time(as_of: dt.datetime = AS_OF, days: int = SPREAD_DAYS) -> Column:
+    """The time that ``transactions_recent`` gives a transaction."""
+    offset = F.pmod(F.conv(F.substring("transaction_id", -2, 2), 16, 10).cast("int"), F.lit(days + 1))
+    return F.timestamp_add("DAY", -offset, F.lit(as_of).cast("timestamp_ntz"))
+
+
 def transactions_recent(clean: DataFrame, as_of: dt.datetime = AS_OF, days: int = SPREAD_DAYS) -> DataFrame:
     """Move every transaction to a day 0..days before ``as_of``.
 
@@ -32,10 +38,8 @@ def transactions_recent(clean: DataFrame, as_of: dt.datetime = AS_OF, days: int
     so the result is repeatable and spread evenly; time of day becomes that
     of ``as_of``.  The timestamp column moves to the end.
     """
-    offset = F.pmod(F.conv(F.substring("transaction_id", -2, 2), 16, 10).cast("int"), F.lit(days + 1))
-    new_ts = F.timestamp_add("DAY", -offset, F.lit(as_of).cast("timestamp_ntz"))
     rest = [c for c in clean.columns if c != "timestamp"]
-    return clean.select(*rest, new_ts.alias("timestamp"))
+    return clean.select(*rest, recent_time(as_of, days).alias("timestamp"))
 
 
 def with_partition_date(recent: DataFrame) -> DataFrame:
@@ -46,6 +50,19 @@ def with_partition_date(recent: DataFrame) -> DataFrame:
 # inside each day.  The transaction id completes the range key so that a
 # dominant company on a busy day is still split across writer tasks.
 FACT_LAYOUT = {"partition_by": ["txn_date"], "sort_within": ["business_id", "transaction_id"]}
+FACT_ORDER = [*FACT_LAYOUT["partition_by"], *FACT_LAYOUT["sort_within"]]
+
+
+def mark_redelivered(clean: DataFrame) -> DataFrame:
+    """Adds ``redelivered``: 0 for one row of each group of equal rows, 1 for its other copies.
+
+    Rows are dealt out and sorted like those of the gold fact table, so equal
+    rows lie side by side and the fact table needs no shuffle of its own.
+    """
+    dealt = clean.withColumn("txn_date", F.to_date(recent_time())).repartitionByRange(*FACT_ORDER)
+    copies = Window.partitionBy(*FACT_ORDER, *[c for c in clean.columns if c not in FACT_ORDER]).orderBy("transaction_id")
+    return (dealt.withColumn("redelivered", (F.row_number().over(copies) > 1).cast("int"))
+            .sortWithinPartitions("redelivered", *FACT_ORDER).drop("txn_date"))
 
 
 def daily_totals(facts: DataFrame) -> DataFrame:

@@ -126,10 +126,11 @@ def _stage_steps(spark: SparkSession, feeds, store: TableStore) -> dict[str, Cal
         return store.read("clean_facts")
 
     def clean_transactions() -> None:
-        # The deduplicated facts are stored once here, so every gold stage reads
-        # them with column pruning instead of re-running the full-row distinct.
-        clean = store.replace(silver.transactions_clean(bronze("transactions")), "transactions_clean")
-        store.replace(clean.distinct(), "clean_facts")
+        # Clean facts are the partition without repeated rows, so they are neither stored
+        # twice nor deduplicated again by each gold stage.
+        marked = gold.mark_redelivered(silver.transactions_clean(bronze("transactions")))
+        store.replace(marked, "transactions_clean", partition_by=["redelivered"], as_dealt=True)
+        store.share("clean_facts", "transactions_clean", "redelivered=0")
 
     steps = {
         "bronze_ingest": lambda: store.replace(bronze_ingest(feeds, store), "bronze_ingest"),
@@ -145,10 +146,11 @@ def _stage_steps(spark: SparkSession, feeds, store: TableStore) -> dict[str, Cal
         "product_sales_ranking": lambda: store.replace(
             gold.product_sales_ranking(facts(), store.read("products_clean")), "product_sales_ranking"),
         "transactions_recent": lambda: store.replace(
-            gold.transactions_recent(store.read("transactions_clean")), "transactions_recent"),
+            gold.transactions_recent(store.read("transactions_clean").drop("redelivered")), "transactions_recent"),
         "fact_transactions_optimized": lambda: store.replace(
-            gold.with_partition_date(store.read("transactions_recent")), "fact_transactions_optimized",
-            **gold.FACT_LAYOUT),
+            # Stored rows keep the slices that mark_redelivered dealt them out to.
+            gold.with_partition_date(store.read("transactions_recent")).sortWithinPartitions(*gold.FACT_ORDER),
+            "fact_transactions_optimized", partition_by=gold.FACT_LAYOUT["partition_by"], as_dealt=True),
         "daily_sales": lambda: store.replace(gold.daily_totals(facts()), "daily_sales"),
         "transactions_flat_taxed": lambda: store.replace(
             gold.transactions_flat_taxed(gold.transactions_flat(facts(), store.read("products_clean")), spark),

@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cardlake.state import StateLog
+
 VERSION_PREFIX = "version-"
 
 
@@ -64,7 +66,11 @@ class TableStore:
 
     def current(self, name: str) -> str | None:
         versions = self.versions(name)
-        return f"{self.location(name)}/{versions[-1]}" if versions else None
+        if not versions:
+            return None
+        path = f"{self.location(name)}/{versions[-1]}"
+        shared = StateLog(self.spark, f"{path}/_shared").latest()[1]
+        return f"{self.root}/{shared['path']}" if shared else path
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -117,7 +123,7 @@ class TableStore:
             raise OSError(f"can't rename {source} to {target}")
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> DataFrame:
+                sort_within: list[str] | None = None, as_dealt: bool = False) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back.
 
         ``partition_by`` writes one folder per value.  Rows are first
@@ -126,20 +132,34 @@ class TableStore:
         per folder) and a busy day or a dominant company is split across
         tasks instead of landing in one.  ``sort_within`` orders the rows
         inside each file, which gives tight min/max statistics per row group.
+        With ``as_dealt`` the rows already lie in such slices, sorted, and are
+        written as they come.
         """
         path = self._new_version(name)
         out = df
-        if partition_by:
+        if partition_by and not as_dealt:
             keys = [*partition_by, *(sort_within or [])]
             out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
         elif sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        writer = out.write.mode("errorifexists")
+        writer = out.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def share(self, name: str, table: str, partition: str) -> DataFrame:
+        """Make one partition of the current version of ``table`` the new version of ``name``, without a copy.
+
+        ``partition`` is the partition's folder, such as ``day=2024-12-31``.  Rows appended to
+        either table later are in both.
+        """
+        source = f"{self.current(table)}/{partition}"
+        version = self._new_version(name)
+        StateLog(self.spark, f"{version}/_shared").follow(0, {"path": source.removeprefix(f"{self.root}/")})
+        self.write_marker(f"{version}/_SUCCESS", "")
+        return self.spark.read.parquet(source)
+
     def declare(self, name: str, schema: T.StructType) -> DataFrame:
         """Create ``name``, or create it anew, as an empty table with these columns."""
         return self.replace(self.spark.createDataFrame([], schema), name)

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.jobs import tables as jobs
 from cardlake.plans import medallion as MD
@@ -180,3 +181,36 @@ def test_publish_leaves_a_managed_table_alone(spark):
     with pytest.raises(ValueError):
         store.publish("managed", "scratch_publish")
     assert spark.table("scratch_publish.managed").count() == 2
+
+
+def test_clean_transactions_are_stored_once(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from cardlake.plans import silver
+
+    class Redelivered(Feeds):
+        """Made-up deliveries: some transactions come two or three times, and some of those lack most values."""
+
+        def read(self, name):
+            table = super().read(name)
+            if name != "transactions":
+                return table
+            few = table.limit(300)
+            bare = few.select("id", *[F.lit(None).cast(table.schema[c].dataType).alias(c) for c in table.columns[1:]])
+            return table.unionByName(few).unionByName(few.limit(40)).unionByName(bare).unionByName(bare)
+
+    feeds, store = Redelivered(spark, sf001), TableStore(spark, tempfile.mkdtemp(prefix="once-"))
+    MD.medallion_build(spark, feeds, store, publish=False)
+    clean = silver.transactions_clean(store.read("bronze_transactions"))
+    assert_same_bag(rows_of(store.read("transactions_clean").drop("redelivered")), rows_of(clean))
+    assert_same_bag(rows_of(store.read("clean_facts")), rows_of(clean.distinct()))
+    assert_same_bag(rows_of(store.read("fact_transactions_optimized").drop("txn_date")), rows_of(store.read("transactions_recent")))
+
+    assert not glob.glob(f"{store.location('clean_facts')}/**/*.parquet", recursive=True)
+    files = glob.glob(f"{store.current('fact_transactions_optimized')}/**/*.parquet", recursive=True)
+    assert len(files) <= 51 * 3
+    for file in files:
+        order = [(b is not None, b or "", t) for b, t in zip(*pq.read_table(file, columns=["business_id", "transaction_id"]).to_pydict().values(), strict=True)]
+        assert order == sorted(order)
