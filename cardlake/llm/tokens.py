@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import cache
-from itertools import compress, islice
+from itertools import compress, filterfalse, islice
 from operator import add
 
 import numpy as np
@@ -55,7 +55,7 @@ class WordEncoder:
         letters = [h.isalpha() for h in heads]
         self._learn_marked([w for w, plain in zip(words, letters, strict=True) if not plain])
         known, heads = self._known, [h.encode() for h in compress(heads, letters)]
-        self._learn_letters(list(set(heads) - known.keys()))
+        self._learn_letters(list(filterfalse(known.__contains__, set(heads))))
         ends = [self._tails[t] for t in compress(tails, letters)]
         known.update(zip(compress(words, letters), map(add, map(known.__getitem__, heads), ends), strict=True))
 
@@ -93,7 +93,7 @@ class WordEncoder:
         out, at = [], 0
         while at < len(texts):  # a few hundred texts at a time, so that few words are held twice
             words = [(t or b"").split() for t in texts[at: at + 256]]
-            self._learn(list(set().union(*words) - self._known.keys()))
+            self._learn(list(filterfalse(self._known.__contains__, set().union(*words))))
             out += [b"".join(map(self._known.__getitem__, w)) for w in words]
             at += 256
         return out

@@ -234,6 +234,18 @@ def test_first_document_holds_the_whole_passage(spark):
         assert len(passage) == r.n_words >= 20 and f" {' '.join(passage)} " in f" {' '.join(texts[r.first_doc_id].split())} "
 
 
+def test_new_words_are_found_without_listing_the_known_ones(tokenizer):
+    class Known(dict):
+        def keys(self):
+            raise AssertionError("this takes longer the more words are known")
+
+    encoder = tokens.WordEncoder(tokenizer)
+    encoder._known = Known()
+    texts = [b"one new word, and One more.", b"one more new word; 42 more"]
+    want = tokens.encoder(tokenizer).encode(texts)
+    assert encoder.encode(texts) == encoder.encode(texts) == want
+
+
 def test_ids_equal_the_tokenizer(tokenizer):
     encoder = tokens.encoder(tokenizer)
     texts = [*ODD, "ΟΔΟΣ Σ. İstanbul a.b ... ① 12a", prose(50, 300).title()]
