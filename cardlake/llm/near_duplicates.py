@@ -7,7 +7,9 @@ component with the share of different shingles that the documents have in common
 which is the similarity that their texts are compared by: a line repeated over
 and over changes neither.  Documents that agree in a whole band are compared,
 and links are joined to groups.  Two texts at the similarity sought agree in no
-band once in 20 million times.
+band once in 20 million times, so documents of different groups are compared too
+if they share one of their rarest shingles, as all texts that similar do.  No
+link is left to chance.
 """
 
 from __future__ import annotations
@@ -37,6 +39,12 @@ FILTER_BITS = 1 << 25
 FIRST_PIVOTS = 2
 #: How many times more of them each further round has.
 MORE_PIVOTS = 32
+#: Shingles of a task that are counted at a time.
+COUNTED_SHINGLES = 1 << 21
+#: Frequent shingles that every task knows, at most.  Any number gives the same groups; more of them save comparisons.
+FREQUENT_SHINGLES = 1 << 19
+#: What ``frequent_shingles`` returns where all shingles are rare.
+ALL_RARE = np.zeros(0, np.uint64), np.zeros(0, np.int8)
 
 
 def _shingles(words: Spans) -> tuple[np.ndarray, np.ndarray]:
@@ -86,15 +94,73 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: int, size: int) ->
     return out.reshape(count, size)
 
 
-def band_keys(documents: DataFrame) -> DataFrame:
-    """(doc_id, digest, keys, *SKETCH): the digest of the exact text, a key for each band of its signature, and its
-    sketch."""
+def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in ascending order, and how frequent each is, as a power of two.
+
+    Only shingles that several texts of one task have are counted, so rare ones
+    aren't shuffled.
+    """
+
+    def repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
+        shingle, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(shingle[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["shingle", "n"])
+
+    def run(batches):
+        parts, held = [], 0
+        for _, data, bounds in text_slices(batches, limit=TEXT_BYTES):
+            parts.append(_different(*_shingles(spans(data, bounds, FOLDED_WORDS)))[1])
+            held += len(parts[-1])
+            if held >= COUNTED_SHINGLES:
+                yield repeated(parts)
+                parts, held = [], 0
+        if parts:
+            yield repeated(parts)
+
+    counts = (documents.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle")
+              .agg(F.floor(F.log2(F.sum("n"))).cast("int").alias("power")))
+    counts = materialize(counts, "near-duplicate-frequent")
+    least, room = 64, FREQUENT_SHINGLES
+    for power, n in sorted(counts.groupBy("power").count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        least = power
+    found = counts.where(F.col("power") >= least).toArrow()
+    shingle, power = (found.column(c).to_numpy() for c in ("shingle", "power"))
+    order = np.argsort(shingle.view(np.uint64))
+    return shingle.view(np.uint64)[order], power[order].astype(np.int8)
+
+
+def rarest_shingles(text: np.ndarray, shingle: np.ndarray, count: int,
+                    frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest different shingles of each of ``count`` texts, and where each text's begin.
+
+    A text shares SIMILARITY of its shingles with any text that similar.  One more
+    than the rest are taken, by an order that is the same for all texts; the first
+    shingle that two similar texts share is then among those of both.
+    """
+    known, powers = frequent
+    power = np.zeros(len(shingle), np.int8)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingle), len(known) - 1)
+        power = np.where(known[at] == shingle, powers[at], power)
+    order = np.lexsort((shingle, power, text))
+    sizes = np.bincount(text, minlength=count)
+    taken = np.where(sizes > 0, sizes - np.ceil(SIMILARITY * sizes - 1e-6).astype(np.int64) + 1, 0)
+    rank = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return shingle[order][rank < np.repeat(taken, sizes)], np.concatenate([[0], np.cumsum(taken)])
+
+
+def band_keys(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray] = ALL_RARE) -> DataFrame:
+    """(doc_id, digest, keys, rarest, *SKETCH): the digest of the exact text, a key for each band of its signature, its
+    rarest shingles, given the ``frequent`` ones, and its sketch."""
 
     def run(batches):
         for batch, data, bounds in text_slices(batches, limit=TEXT_BYTES):
             text, shingle = _different(*_shingles(spans(data, bounds, FOLDED_WORDS)))
             found = signatures(text, shingle, batch.num_rows, BANDS * BAND_ROWS)
             odd, begins = odd_places(text, shingle, batch.num_rows)
+            rarest, first = rarest_shingles(text, shingle, batch.num_rows, frequent)
             rows = found.reshape(-1, BANDS, BAND_ROWS)
             keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
             for i in range(BAND_ROWS):
@@ -103,13 +169,14 @@ def band_keys(documents: DataFrame) -> DataFrame:
             starts = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("digest"), pa.ListArray.from_arrays(starts, flat),
+                 pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(rarest.view(np.int64))),
                  pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(odd)),
                  pa.array(np.bincount(text, minlength=batch.num_rows))],
-                names=["doc_id", "digest", "keys", *SKETCH])
+                names=["doc_id", "digest", "keys", "rarest", *SKETCH])
 
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text.cast("binary"))).alias("digest"))
-    return rows.mapInArrow(run, "doc_id long, digest binary, keys array<long>, odd array<long>, shingles long")
+    return rows.mapInArrow(run, "doc_id long, digest binary, keys array<long>, rarest array<long>, odd array<long>, shingles long")
 
 
 def _may_be_similar() -> Column:
@@ -232,6 +299,31 @@ def _groups(members: DataFrame, documents: DataFrame) -> DataFrame:
     return compared(rest, as_pivots(grouped(rest)), F.col("own") < F.col("pivot_own"))[1]
 
 
+def _join_groups(groups: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """``groups`` (node, component), joined by all links between ``texts`` (doc_id, rarest, *SKETCH) of different ones.
+
+    Of the documents with a rare shingle, those outside its largest group are
+    compared with all of other groups, so a large group is never compared with itself.
+    """
+    own = texts.join(groups, texts["doc_id"] == groups["node"], "left").withColumn("own", F.coalesce("component", "doc_id"))
+    places, same = own.select("doc_id", "own", F.explode("rarest").alias("key")), Window.partitionBy("key")
+    rows = places.withColumns({"least": F.min("own").over(same), "most": F.max("own").over(same)})
+    rows = materialize(rows.where("least < most").select("key", "doc_id", "own"), "near-duplicate-rare")
+    if rows.isEmpty():
+        return groups
+    largest = (rows.groupBy("key", "own").count().groupBy("key")
+               .agg(F.max_by("own", F.struct("count", "own")).alias("largest")))
+    rows = rows.join(texts.select("doc_id", *SKETCH), "doc_id")
+    others = rows.join(largest, "key").where("own <> largest")
+    others = others.select(F.col("key").alias("pivot_key"), *(F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "own", *SKETCH)))
+    pairs = (rows.join(others, (F.col("key") == F.col("pivot_key")) & (F.col("own") != F.col("pivot_own")) & _may_be_similar())
+             .select(F.greatest("pivot_doc_id", "doc_id").alias("a"), F.least("pivot_doc_id", "doc_id").alias("b")).distinct())
+    links = materialize(similar_pairs(materialize(pairs, "near-duplicate-pairs"), documents), "near-duplicate-links")
+    if links.isEmpty():
+        return groups
+    return connected_components(links.unionByName(groups.where("node <> component").toDF("a", "b")))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, group_id, text_id) for every row of ``documents`` (doc_id, text).
 
@@ -240,13 +332,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Words are compared without case.  NULL reads as an empty text, and all texts
     without a word are alike only if they are equal.
     """
-    keys = materialize(band_keys(documents), "near-duplicate-keys")
+    keys = materialize(band_keys(documents, frequent_shingles(documents)), "near-duplicate-keys")
     exact = keys.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     own = materialize(keys.select("doc_id", "digest").join(exact, "digest").select("doc_id", "text_id"), "near-duplicate-texts")
-    different = keys.join(own.where("doc_id = text_id"), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    texts = keys.join(own.where("doc_id = text_id"), "doc_id", "left_semi")
+    different = texts.select("doc_id", F.explode("keys").alias("key"))
     shared = different.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = different.join(shared, "key").join(keys.select("doc_id", *SKETCH), "doc_id")
     members = materialize(members.select("key", "doc_id", *SKETCH), "near-duplicate-buckets")
-    groups = _groups(members, documents)
+    groups = _join_groups(_groups(members, documents), texts, documents)
     return (own.join(groups, own["text_id"] == groups["node"], "left")
             .select("doc_id", F.coalesce("component", "text_id").alias("group_id"), "text_id"))

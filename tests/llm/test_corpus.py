@@ -184,6 +184,25 @@ def test_documents_joined_to_different_pivots_are_compared(spark):
     assert sorted(tuple(r) for r in groups.collect()) == [(0, 0), (1, 0), (2, 0), (3, 0)]
 
 
+def test_links_that_no_band_shows_are_found(spark, monkeypatch):
+    """One word of 49 changed leaves exactly 0.8 of the shingles, two leave less; with one long band, similar texts share none."""
+    monkeypatch.setattr(near_duplicates, "BANDS", 1)
+    monkeypatch.setattr(near_duplicates, "BAND_ROWS", 100)
+    texts = []
+    for i in range(12):
+        words = prose(800 + i, 49).split()
+        texts += [" ".join(words), " ".join([*words[:9], "edit", *words[10:]]), " ".join([*words[:20], "one", *words[21:30], "two", *words[31:]])]
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(corpus(spark, texts)).collect()}
+    assert got == {i: i - (i % 3 == 1) for i in range(36)}
+
+
+def test_rarest_shingles_leave_frequent_ones_out():
+    shingle = np.arange(20, dtype=np.uint64)
+    frequent = np.arange(1, 18, dtype=np.uint64), np.arange(17, 0, -1).astype(np.int8)
+    rarest, begins = near_duplicates.rarest_shingles(np.repeat([0, 2], 10), shingle, 3, frequent)
+    assert begins.tolist() == [0, 3, 3, 6] and rarest.tolist() == [0, 9, 8, 18, 19, 17]
+
+
 def test_repeated_lines_leave_the_signature_as_it_is(spark):
     line, rest = prose(51, 10), prose(52, 60)
     few, many = near_duplicates.band_keys(corpus(spark, [f"{line} {line} {rest}", f"{line} " * 300 + rest])).collect()
